@@ -200,3 +200,102 @@ def school_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """School, teacher and student rows breaking their table definitions."""
     return school_constraint_audit_df(_t(spark, data_dir, "school"), _t(spark, data_dir, "teacher"),
                                       _t(spark, data_dir, "student"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement states independently what the job of the same name returns,
+# over the tables registered as views under their own names.
+
+STUDENTS_PER_SCHOOL_SQL = """
+SELECT s.school_name, count(st.student_id) AS student_count
+FROM school s LEFT JOIN student st ON st.school_id = s.school_id
+GROUP BY s.school_name
+"""
+
+HIGH_PAYING_DEPARTMENTS_SQL = """
+WITH a AS (
+  SELECT department, CAST(sum(salary) * 100 AS HUGEINT) AS c, count(salary) AS n
+  FROM teacher GROUP BY department HAVING count(salary) > 0)
+SELECT department, sign(c) * ((2 * abs(c) + n) // (2 * n)) / 100.0 AS avg_salary
+FROM a WHERE c > 5500000 * n
+"""
+
+TEACHER_SALARY_RANK_SQL = """
+SELECT concat(t.first_name, ' ', t.last_name) AS teacher_name, s.school_name, t.salary,
+       rank() OVER (PARTITION BY t.school_id ORDER BY t.salary DESC NULLS FIRST) AS salary_rank
+FROM teacher t JOIN school s ON s.school_id = t.school_id
+"""
+
+STUDENT_SENIORITY_SQL = """
+SELECT first_name || ' ' || last_name AS student_name, enrollment_date,
+       CAST(trunc((20250601 - (year(enrollment_date) * 10000 + month(enrollment_date) * 100
+                               + day(enrollment_date))) / 10000) AS BIGINT) || ' years' AS seniority
+FROM student
+"""
+
+STUDENT_GRADE_RANK_SQL = """
+SELECT s.school_name, concat(st.first_name, ' ', st.last_name) AS full_name, st.grade,
+       rank() OVER (PARTITION BY st.school_id ORDER BY st.grade DESC NULLS FIRST) AS grade_rank
+FROM student st JOIN school s ON s.school_id = st.school_id
+"""
+
+CUMULATIVE_SALARY_SQL = """
+SELECT s.school_name, concat(t.first_name, ' ', t.last_name) AS teacher_name, t.hire_date, t.salary,
+       sum(t.salary) OVER (PARTITION BY t.school_id) AS cumulative_salary
+FROM teacher t JOIN school s ON s.school_id = t.school_id
+"""
+
+RUNNING_SALARY_SQL = """
+SELECT t.teacher_id, s.school_name, concat(t.first_name, ' ', t.last_name) AS teacher_name,
+       t.hire_date, t.salary,
+       sum(t.salary) OVER (PARTITION BY t.school_id ORDER BY t.hire_date ASC NULLS LAST, t.teacher_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_salary
+FROM teacher t JOIN school s ON s.school_id = t.school_id
+"""
+
+TEACHER_LOAD_SQL = """
+WITH c AS (SELECT teacher_id, count(*) AS student_count FROM student
+           WHERE teacher_id IS NOT NULL GROUP BY teacher_id),
+r AS (SELECT t.teacher_id, concat(t.first_name, ' ', t.last_name) AS teacher_name, c.student_count,
+             rank() OVER (PARTITION BY t.school_id ORDER BY c.student_count DESC) AS teacher_rank
+      FROM teacher t JOIN c ON c.teacher_id = t.teacher_id)
+SELECT s.school_name, r.teacher_name, concat(st.first_name, ' ', st.last_name) AS student_name,
+       r.student_count, r.teacher_rank
+FROM student st JOIN school s ON s.school_id = st.school_id JOIN r ON r.teacher_id = st.teacher_id
+"""
+
+RENUMBER_STUDENTS_SQL = """
+SELECT student_id, row_number() OVER (ORDER BY student_id) AS new_id FROM student
+"""
+
+SCHOOL_CONSTRAINT_AUDIT_SQL = """
+SELECT 'school' AS tbl, school_id AS id, 'primary_key' AS rule FROM school
+ WHERE school_id IS NULL OR school_id IN (SELECT school_id FROM school GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'school', school_id, 'not_null:school_name' FROM school WHERE school_name IS NULL
+UNION ALL SELECT 'school', school_id, 'not_null:city' FROM school WHERE city IS NULL
+UNION ALL SELECT 'school', school_id, 'check:established_year' FROM school WHERE established_year <= 1900
+UNION ALL SELECT 'school', school_id, 'width:school_name' FROM school WHERE length(school_name) > 100
+UNION ALL SELECT 'school', school_id, 'width:city' FROM school WHERE length(city) > 50
+UNION ALL SELECT 'teacher', teacher_id, 'primary_key' FROM teacher
+ WHERE teacher_id IS NULL OR teacher_id IN (SELECT teacher_id FROM teacher GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'teacher', teacher_id, 'not_null:first_name' FROM teacher WHERE first_name IS NULL
+UNION ALL SELECT 'teacher', teacher_id, 'not_null:last_name' FROM teacher WHERE last_name IS NULL
+UNION ALL SELECT 'teacher', teacher_id, 'not_null:department' FROM teacher WHERE department IS NULL
+UNION ALL SELECT 'teacher', teacher_id, 'check:salary' FROM teacher WHERE salary < 0
+UNION ALL SELECT 'teacher', teacher_id, 'foreign_key:school_id' FROM teacher
+ WHERE school_id IS NOT NULL AND school_id NOT IN (SELECT school_id FROM school WHERE school_id IS NOT NULL)
+UNION ALL SELECT 'teacher', teacher_id, 'width:first_name' FROM teacher WHERE length(first_name) > 50
+UNION ALL SELECT 'teacher', teacher_id, 'width:last_name' FROM teacher WHERE length(last_name) > 50
+UNION ALL SELECT 'teacher', teacher_id, 'width:department' FROM teacher WHERE length(department) > 50
+UNION ALL SELECT 'student', student_id, 'primary_key' FROM student
+ WHERE student_id IS NULL OR student_id IN (SELECT student_id FROM student GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'student', student_id, 'not_null:first_name' FROM student WHERE first_name IS NULL
+UNION ALL SELECT 'student', student_id, 'not_null:last_name' FROM student WHERE last_name IS NULL
+UNION ALL SELECT 'student', student_id, 'check:grade' FROM student WHERE grade < 1 OR grade > 12
+UNION ALL SELECT 'student', student_id, 'foreign_key:school_id' FROM student
+ WHERE school_id IS NOT NULL AND school_id NOT IN (SELECT school_id FROM school WHERE school_id IS NOT NULL)
+UNION ALL SELECT 'student', student_id, 'foreign_key:teacher_id' FROM student
+ WHERE teacher_id IS NOT NULL AND teacher_id NOT IN (SELECT teacher_id FROM teacher WHERE teacher_id IS NOT NULL)
+UNION ALL SELECT 'student', student_id, 'width:first_name' FROM student WHERE length(first_name) > 50
+UNION ALL SELECT 'student', student_id, 'width:last_name' FROM student WHERE length(last_name) > 50
+"""

@@ -209,3 +209,116 @@ def longevity_report_csv(spark: SparkSession, data_dir: str, out_path: str | Non
     report = episode_longevity(spark, data_dir)
     write_csv_report(report, out_path or new_work_dir(spark, "longevity_report_csv"))
     return report
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Scores are carried as integers in hundredths (q) and rounded half away from
+# zero with integer arithmetic, so the statements are exact.
+
+EPISODE_IMPACT_SQL = """
+WITH e AS (
+  SELECT e.series_id, s.series_name, e.episode_title, e.rating,
+         6 * CAST(coalesce(e.rating, 0) * 10 AS BIGINT)
+         + 10 * ((2025 * 12 + 6) - (year(e.air_date) * 12 + month(e.air_date))) AS num
+  FROM episode e JOIN series s ON s.series_id = e.series_id),
+sc AS (SELECT *, sign(num) * ((2 * abs(num) * 100 + 120) // 240) AS q FROM e),
+ps AS (SELECT series_id,
+              string_agg(CASE WHEN q >= 4500 THEN episode_title END, ', '
+                         ORDER BY q DESC, episode_title) AS high_rated_episodes,
+              sum(CAST(rating * 10 AS BIGINT)) AS s10, count(rating) AS n
+       FROM sc GROUP BY series_id),
+rk AS (SELECT *, rank() OVER (PARTITION BY series_id ORDER BY q DESC) AS rnk FROM sc)
+SELECT rk.series_name, rk.episode_title, rk.q / 100.0 AS impact_score,
+       CASE WHEN q >= 4500 THEN 'High Impact' WHEN q >= 4000 THEN 'Moderate' ELSE 'Low' END AS episode_category,
+       rk.rnk AS rank, ps.high_rated_episodes,
+       CASE WHEN n > 0 THEN sign(s10) * ((20 * abs(s10) + n) // (2 * n)) / 100.0 END AS avg_series_rating
+FROM rk JOIN ps ON ps.series_id = rk.series_id WHERE rk.rnk <= 3
+"""
+
+_LONGEVITY_SQL = """
+WITH e AS (SELECT e.*, s.series_name, s.genre,
+                  3 * CAST(coalesce(e.rating, 0) * 10 AS BIGINT) + 20 * e.season_number AS l10
+           FROM episode e JOIN series s ON s.series_id = e.series_id),
+ps AS (SELECT series_id, count(*) AS episode_count, max(season_number) AS total_seasons,
+              bool_or(air_date > DATE '2015-01-01') AS recent FROM e GROUP BY series_id)
+SELECT series_name, episode_title, rating, l10 / 10.0 AS longevity_score,
+       CASE WHEN l10 >= 300 THEN 'Long-Lasting' WHEN l10 >= 250 THEN 'Moderate' ELSE 'Short-Lived' END
+         AS episode_label,
+       episode_count, {genres} AS recent_genres, total_seasons
+FROM e JOIN ps ON ps.series_id = e.series_id
+"""
+
+EPISODE_LONGEVITY_SQL = _LONGEVITY_SQL.format(
+    genres="CASE WHEN recent THEN genre ELSE 'No Episodes' END")
+EPISODE_LONGEVITY_ALL_GENRES_SQL = _LONGEVITY_SQL.format(
+    genres="(SELECT coalesce(string_agg(DISTINCT s2.genre, ', ' ORDER BY s2.genre), 'None') "
+           "FROM episode e2 JOIN series s2 ON s2.series_id = e2.series_id "
+           "WHERE e2.air_date > DATE '2015-01-01')")
+LONGEVITY_REPORT_CSV_SQL = EPISODE_LONGEVITY_SQL
+
+_CONSISTENCY_SQL = """
+WITH e AS (SELECT e.*, s.series_name FROM episode e JOIN series s ON s.series_id = e.series_id),
+ps AS (SELECT series_id, sum(CAST(rating * 10 AS BIGINT)) AS s10, count(rating) AS n,
+              max(rating) AS max_series_rating,
+              coalesce(string_agg(CASE WHEN air_date {op} DATE '2015-06-01' THEN episode_title END, ', '
+                                  ORDER BY episode_title), '{default}') AS recent_episodes
+       FROM e GROUP BY series_id),
+x AS (SELECT e.*, ps.s10, ps.n, ps.max_series_rating, ps.recent_episodes,
+             CAST(coalesce(e.rating, 0) * 10 AS BIGINT) AS r10
+      FROM e JOIN ps ON ps.series_id = e.series_id),
+y AS (SELECT *, CASE WHEN n > 0 THEN abs(r10 * n - s10) ELSE abs(r10) END AS num,
+             CASE WHEN n > 0 THEN n ELSE 1 END AS den FROM x),
+z AS (SELECT *, (2 * num * 100 + den) // (2 * den) AS q FROM y)
+SELECT series_name, episode_title, q / 100.0 AS consistency_score,
+       CASE WHEN q <= 500 THEN 'Consistent' WHEN q <= 1500 THEN 'Variable' ELSE 'Highly Variable' END
+         AS consistency_category,
+       rank() OVER (PARTITION BY series_id, season_number ORDER BY rating DESC NULLS FIRST) AS season_rank,
+       recent_episodes, max_series_rating
+FROM z
+"""
+
+EPISODE_CONSISTENCY_SQL = _CONSISTENCY_SQL.format(op=">", default="None")
+EPISODE_CONSISTENCY_INCLUSIVE_SQL = _CONSISTENCY_SQL.format(op=">=", default="No episodes")
+
+EPISODE_SCORES_SQL = """
+WITH st AS (SELECT series_id, sum(CAST(rating * 10 AS BIGINT)) AS s10, count(rating) AS n
+            FROM episode GROUP BY series_id),
+x AS (SELECT e.episode_id, e.season_number, CAST(coalesce(e.rating, 0) * 10 AS BIGINT) AS r10,
+             (2025 * 12 + 6) - (year(e.air_date) * 12 + month(e.air_date)) AS months,
+             coalesce(st.s10, 0) AS s10, coalesce(st.n, 0) AS n
+      FROM episode e LEFT JOIN st ON st.series_id = e.series_id),
+y AS (SELECT *, 6 * r10 + 10 * months AS inum,
+             CASE WHEN n > 0 THEN abs(r10 * n - s10) ELSE abs(r10) END AS cnum,
+             CASE WHEN n > 0 THEN n ELSE 1 END AS cden FROM x)
+SELECT episode_id,
+       sign(inum) * ((2 * abs(inum) * 100 + 120) // 240) / 100.0 AS impact_score,
+       (3 * r10 + 20 * season_number) / 10.0 AS longevity_score,
+       ((2 * cnum * 100 + cden) // (2 * cden)) / 100.0 AS consistency_score
+FROM y
+"""
+
+SERIES_CONSTRAINT_AUDIT_SQL = """
+SELECT 'series' AS tbl, series_id AS id, 'primary_key' AS rule FROM series
+ WHERE series_id IS NULL OR series_id IN (SELECT series_id FROM series GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'series', series_id, 'not_null:series_name' FROM series WHERE series_name IS NULL
+UNION ALL SELECT 'series', series_id, 'not_null:genre' FROM series WHERE genre IS NULL
+UNION ALL SELECT 'series', series_id, 'not_null:release_year' FROM series WHERE release_year IS NULL
+UNION ALL SELECT 'series', series_id, 'check:genre' FROM series
+ WHERE genre NOT IN ('Drama', 'Comedy', 'Sci-Fi', 'Mystery', 'Fantasy', 'Action')
+UNION ALL SELECT 'series', series_id, 'check:release_year' FROM series WHERE release_year < 1990
+UNION ALL SELECT 'series', series_id, 'width:series_name' FROM series WHERE length(series_name) > 100
+UNION ALL SELECT 'series', series_id, 'width:genre' FROM series WHERE length(genre) > 50
+UNION ALL SELECT 'episode', episode_id, 'primary_key' FROM episode
+ WHERE episode_id IS NULL OR episode_id IN (SELECT episode_id FROM episode GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'episode', episode_id, 'not_null:series_id' FROM episode WHERE series_id IS NULL
+UNION ALL SELECT 'episode', episode_id, 'not_null:season_number' FROM episode WHERE season_number IS NULL
+UNION ALL SELECT 'episode', episode_id, 'not_null:episode_number' FROM episode WHERE episode_number IS NULL
+UNION ALL SELECT 'episode', episode_id, 'not_null:episode_title' FROM episode WHERE episode_title IS NULL
+UNION ALL SELECT 'episode', episode_id, 'not_null:air_date' FROM episode WHERE air_date IS NULL
+UNION ALL SELECT 'episode', episode_id, 'check:season_number' FROM episode WHERE season_number < 1
+UNION ALL SELECT 'episode', episode_id, 'check:episode_number' FROM episode WHERE episode_number < 1
+UNION ALL SELECT 'episode', episode_id, 'check:rating' FROM episode WHERE rating < 0 OR rating > 10
+UNION ALL SELECT 'episode', episode_id, 'foreign_key:series_id' FROM episode
+ WHERE series_id IS NOT NULL AND series_id NOT IN (SELECT series_id FROM series WHERE series_id IS NOT NULL)
+UNION ALL SELECT 'episode', episode_id, 'width:episode_title' FROM episode WHERE length(episode_title) > 100
+"""
