@@ -309,3 +309,148 @@ def tin_mismatch_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_table_with_geom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published provider table: enriched providers plus ``geom``."""
     return provider_table_with_geom_df(enrich_providers(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Statements over the tables registered as views under their own names. Those
+# that carry provider_group_id call spark_hash(text): Spark's 32-bit Murmur3
+# hash of a string (seed 42, 42 for null), which the caller must register.
+
+FLATTEN_SQL = """
+WITH readable AS (
+  SELECT * FROM rate_items
+  WHERE doc_id IN (SELECT doc_id FROM rate_files WHERE ends_with(file_name, '.json.gz'))),
+flat AS (
+  SELECT i.doc_id, i.billing_code, i.billing_code_type, i.negotiation_arrangement,
+         n.npi, g.g.tin.type AS tin_type, g.g.tin.value AS tin,
+         p.p.billing_class AS billing_class, p.p.billing_code_modifier AS billing_code_modifier,
+         p.p.negotiated_rate AS negotiated_rate, p.p.negotiated_type AS negotiated_type,
+         p.p.service_code AS service_code
+  FROM readable i, unnest(i.negotiated_rates) AS r(r), unnest(r.r.provider_groups) AS g(g),
+       unnest(g.g.npi) AS n(npi), unnest(r.r.negotiated_prices) AS p(p))
+"""
+
+FLATTEN_RATES_SQL = FLATTEN_SQL + "SELECT * FROM flat"
+
+KEYED_SQL = FLATTEN_SQL + """,
+keyed AS (
+  SELECT doc_id, billing_code, billing_code_type, negotiation_arrangement, npi, tin_type,
+         replace(tin, '-', '') AS tin, billing_class, billing_code_modifier, negotiated_rate,
+         negotiated_type, service_code,
+         spark_hash(CAST(npi AS VARCHAR) || replace(tin, '-', '')) AS provider_group_id
+  FROM flat),
+refs AS (
+  SELECT provider_group_id, npi,
+         CAST(CASE tin_type WHEN 'ein' THEN 1 WHEN 'npi' THEN 2 END AS SMALLINT) AS tin_type,
+         CASE WHEN regexp_full_match(tin, '[0-9]+') THEN TRY_CAST(tin AS BIGINT) END AS tin
+  FROM keyed),
+network AS (
+  SELECT billing_code, billing_code_type, negotiation_arrangement, provider_group_id, billing_class,
+         billing_code_modifier, negotiated_rate, negotiated_type,
+         list_transform(service_code, lambda x: CASE WHEN regexp_full_match(trim(x), '[+-]?[0-9]+')
+                                                THEN TRY_CAST(trim(x) AS INTEGER) END) AS service_code
+  FROM keyed WHERE billing_code IS NOT NULL AND billing_code <> ''),
+directory AS (
+  SELECT npi, tin, prv_city, prv_phone, prv_state, prv_street_1,
+         CAST(CASE prv_type_code WHEN 'P' THEN 1 WHEN 'F' THEN 2 END AS SMALLINT) AS prv_type_code,
+         prv_zip,
+         CASE WHEN regexp_full_match(loc.lat, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+              THEN TRY_CAST(trim(loc.lat) AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(loc.lon, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+              THEN TRY_CAST(trim(loc.lon) AS DOUBLE) END AS lon,
+         concat_ws(' ', provider_first_name, provider_middle_name, provider_last_name) AS provider_full_name,
+         list_filter([prv_taxonomy_1_code, prv_taxonomy_2_code, prv_taxonomy_3_code],
+                     lambda x: x IS NOT NULL AND x <> '') AS prv_taxonomy,
+         list_filter([prv_specialty_1_desc, prv_specialty_2_desc, prv_specialty_3_desc],
+                     lambda x: x IS NOT NULL AND x <> '') AS prv_specialty
+  FROM provider_directory),
+codes AS (
+  SELECT lpad(billing_code, 5, '0') AS billing_code, billing_code_type, billing_description,
+         [regexp_replace(regexp_replace(taxonomy_list, '^\\{', ''), '\\}$', '')] AS taxonomy_list
+  FROM billing_code_list WHERE billing_code IS NOT NULL AND billing_code <> ''),
+listed AS (
+  SELECT n.*, c.taxonomy_list FROM network n JOIN codes c ON c.billing_code = n.billing_code),
+enriched AS (
+  SELECT r.provider_group_id, r.npi, r.tin_type, r.tin, d.prv_city, d.prv_phone, d.prv_state,
+         d.prv_street_1, d.prv_type_code, d.prv_zip, d.lat, d.lon, d.provider_full_name, d.prv_taxonomy,
+         d.prv_specialty
+  FROM refs r JOIN directory d ON d.npi = r.npi AND d.tin = r.tin)
+"""
+
+KEY_PROVIDERS_SQL = KEYED_SQL + "SELECT * FROM keyed"
+PROVIDER_REFS_SQL = KEYED_SQL + "SELECT * FROM refs"
+NETWORK_RATES_SQL = KEYED_SQL + "SELECT * FROM network"
+CLEAN_PROVIDER_DIRECTORY_SQL = KEYED_SQL + "SELECT * FROM directory"
+CLEAN_BILLING_CODES_SQL = KEYED_SQL + "SELECT * FROM codes"
+LISTED_RATES_SQL = KEYED_SQL + "SELECT * FROM listed"
+ENRICH_PROVIDERS_SQL = KEYED_SQL + "SELECT * FROM enriched"
+
+LISTED_RATES_PADDED_SQL = KEYED_SQL + """
+SELECT CASE WHEN length(trim(n.billing_code)) < 5 THEN lpad(trim(n.billing_code), 5, '0')
+            ELSE trim(n.billing_code) END AS billing_code,
+       n.billing_code_type, n.negotiation_arrangement, n.provider_group_id, n.billing_class,
+       n.billing_code_modifier, n.negotiated_rate, n.negotiated_type, n.service_code, c.taxonomy_list
+FROM network n JOIN codes c
+  ON c.billing_code = CASE WHEN length(trim(n.billing_code)) < 5 THEN lpad(trim(n.billing_code), 5, '0')
+                           ELSE trim(n.billing_code) END
+ AND upper(c.billing_code_type) = upper(n.billing_code_type)
+"""
+
+SPECIALTY_MATCHED_RATES_SQL = KEYED_SQL + """
+SELECT l.*, e.npi, e.tin_type, e.tin, e.prv_city, e.prv_phone, e.prv_state, e.prv_street_1,
+       e.prv_type_code, e.prv_zip, e.lat, e.lon, e.provider_full_name, e.prv_taxonomy, e.prv_specialty
+FROM listed l JOIN enriched e ON e.provider_group_id = l.provider_group_id
+WHERE len(list_intersect(list_filter(l.taxonomy_list, lambda x: x IS NOT NULL), e.prv_taxonomy)) > 0
+"""
+
+UNMATCHED_PROVIDERS_SQL = KEYED_SQL + """
+SELECT npi, provider_group_id, tin_type, tin FROM refs r
+WHERE NOT EXISTS (SELECT 1 FROM provider_directory d WHERE d.npi = r.npi)
+"""
+
+TIN_MISMATCH_PROVIDERS_SQL = KEYED_SQL + """,
+tins AS (SELECT npi, list_sort(list_distinct(list(tin))) AS directory_tins
+         FROM provider_directory GROUP BY npi)
+SELECT r.npi, r.provider_group_id, r.tin_type, r.tin, coalesce(t.directory_tins, []) AS directory_tins
+FROM refs r JOIN tins t ON t.npi = r.npi
+WHERE r.tin IS NULL OR NOT EXISTS (
+  SELECT 1 FROM provider_directory d WHERE d.npi = r.npi AND d.tin = r.tin)
+"""
+
+PROVIDER_TABLE_WITH_GEOM_SQL = KEYED_SQL + """
+SELECT *, CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN
+  'SRID=4326;POINT(' || CAST(round(CAST(lon AS DECIMAL(38,10)), 6) AS DECIMAL(24,6)) || ' '
+  || CAST(round(CAST(lat AS DECIMAL(38,10)), 6) AS DECIMAL(24,6)) || ')' END AS geom
+FROM enriched
+"""
+
+BILLING_CODE_TAXONOMY_PAIRS_SQL = """
+SELECT DISTINCT lpad(billing_code, 5, '0') AS billing_code, t.taxonomy_code
+FROM billing_code_list,
+     unnest(list_filter(list_transform(string_split(
+         regexp_replace(regexp_replace(taxonomy_list, '^\\{', ''), '\\}$', ''), ','), lambda x: trim(x)),
+         lambda x: x <> '')) AS t(taxonomy_code)
+WHERE billing_code IS NOT NULL AND billing_code <> ''
+"""
+
+SPECIALTY_MATCHED_RATES_DISTINCT_SQL = FLATTEN_SQL + """,
+pairs AS (""" + BILLING_CODE_TAXONOMY_PAIRS_SQL + """),
+rates AS (
+  SELECT row_number() OVER () AS rid, doc_id, billing_code, npi,
+         CASE WHEN regexp_full_match(replace(tin, '-', ''), '[0-9]+')
+              THEN TRY_CAST(replace(tin, '-', '') AS BIGINT) END AS tin,
+         billing_class, negotiated_rate, negotiated_type
+  FROM flat WHERE billing_code IS NOT NULL AND billing_code <> ''),
+providers AS (
+  SELECT DISTINCT npi, tin,
+         list_filter([prv_taxonomy_1_code, prv_taxonomy_2_code, prv_taxonomy_3_code],
+                     lambda x: x IS NOT NULL AND x <> '') AS provider_taxonomy
+  FROM provider_directory WHERE npi IS NOT NULL AND tin IS NOT NULL)
+SELECT doc_id, billing_code, npi, tin, billing_class, negotiated_rate, negotiated_type, provider_taxonomy
+FROM (
+  SELECT DISTINCT r.rid, r.doc_id, r.billing_code, r.npi, r.tin, r.billing_class, r.negotiated_rate,
+         r.negotiated_type, p.provider_taxonomy
+  FROM rates r JOIN pairs c ON c.billing_code = r.billing_code
+  JOIN providers p ON p.npi = r.npi AND p.tin = r.tin
+  WHERE list_contains(p.provider_taxonomy, c.taxonomy_code))
+"""

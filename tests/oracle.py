@@ -12,8 +12,12 @@ import duckdb
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
+    from duckdb.sqltypes import INTEGER, VARCHAR
+
+    from tests.spark_hash import spark_hash
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("spark_hash", lambda s: spark_hash(s), [VARCHAR], INTEGER, null_handling="special")
     for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
