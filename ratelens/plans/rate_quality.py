@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, is_blank
-from ratelens.plans.rates import READABLE_SUFFIX, key_providers
+from ratelens.plans.rates import KEYED_SQL, READABLE_SUFFIX, key_providers
 from ratelens.sources.sinks import write_parquet
 from ratelens.sources.tables import read_table
 
@@ -183,3 +183,88 @@ def provider_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code-list rows the load would drop, cut, mismatch or double."""
     return billing_code_audit_df(read_table(spark, data_dir, "billing_code_list"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+RATE_DOCUMENT_VALIDATION_SQL = """
+WITH x AS (
+  SELECT i.*, f.file_name AS fname, f.doc_id IS NOT NULL AS has_doc,
+         flatten(list_transform(coalesce(i.negotiated_rates, []),
+                                lambda r: coalesce(r.provider_groups, []))) AS groups,
+         flatten(list_transform(flatten(list_transform(coalesce(i.negotiated_rates, []),
+                                                       lambda r: coalesce(r.negotiated_prices, []))),
+                                lambda p: coalesce(p.service_code, []))) AS codes
+  FROM rate_items i LEFT JOIN rate_files f ON f.doc_id = i.doc_id)
+SELECT doc_id, item_seq, received_at, 'not_json_gz' AS rule FROM x WHERE has_doc AND NOT ends_with(fname, '.json.gz')
+UNION ALL SELECT doc_id, item_seq, received_at, 'no_document' FROM x WHERE NOT has_doc
+UNION ALL SELECT doc_id, item_seq, received_at, 'blank_code' FROM x WHERE billing_code IS NULL OR billing_code = ''
+UNION ALL SELECT doc_id, item_seq, received_at, 'no_rates' FROM x
+ WHERE negotiated_rates IS NULL OR len(negotiated_rates) = 0
+UNION ALL SELECT doc_id, item_seq, received_at, 'empty_npi' FROM x
+ WHERE len(list_filter(groups, lambda g: g.npi IS NULL OR len(g.npi) = 0)) > 0
+UNION ALL SELECT doc_id, item_seq, received_at, 'bad_tin' FROM x
+ WHERE len(list_filter(groups, lambda g: NOT coalesce(regexp_full_match(replace(g.tin.value, '-', ''), '[0-9]+'),
+                                                     false))) > 0
+UNION ALL SELECT doc_id, item_seq, received_at, 'bad_service_code' FROM x
+ WHERE len(list_filter(codes, lambda s: NOT coalesce(regexp_full_match(trim(s), '[+-]?[0-9]+'), false))) > 0
+"""
+
+DUPLICATE_RATE_ITEMS_SQL = """
+SELECT doc_id, item_seq, count(*) AS copies,
+       count(DISTINCT struct_pack(a := billing_code, b := billing_code_type, c := billing_code_type_version,
+                                  d := negotiation_arrangement, e := name, f := negotiated_rates))
+         AS distinct_contents,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM rate_items GROUP BY doc_id, item_seq HAVING count(*) >= 2
+"""
+
+PROVIDER_DIRECTORY_AUDIT_SQL = """
+WITH d AS (SELECT *, row_number() OVER (
+             PARTITION BY npi, tin, provider_name_prefix_text, provider_first_name, provider_middle_name,
+                          provider_last_name, prv_type_code, prv_type_desc, prv_street_1, prv_city, prv_state,
+                          prv_zip, prv_phone, prv_fax, prv_taxonomy_1_code, prv_taxonomy_2_code,
+                          prv_taxonomy_3_code, prv_specialty_1_desc, prv_specialty_2_desc,
+                          prv_specialty_3_desc, loc) AS copy
+           FROM provider_directory)
+SELECT npi, tin, 'null_tin' AS rule FROM d WHERE tin IS NULL
+UNION ALL SELECT npi, tin, 'bad_type' FROM d WHERE prv_type_code IS NULL OR prv_type_code NOT IN ('P', 'F')
+UNION ALL SELECT npi, tin, 'bad_loc' FROM d
+ WHERE loc IS NULL
+    OR NOT coalesce(regexp_full_match(loc.lat, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'), false)
+    OR NOT coalesce(regexp_full_match(loc.lon, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'), false)
+UNION ALL SELECT npi, tin, 'no_taxonomy' FROM d
+ WHERE coalesce(prv_taxonomy_1_code, '') = '' AND coalesce(prv_taxonomy_2_code, '') = ''
+   AND coalesce(prv_taxonomy_3_code, '') = ''
+UNION ALL SELECT npi, tin, 'duplicate' FROM d WHERE copy > 1
+UNION ALL SELECT npi, tin, 'multi_tin' FROM d WHERE npi IN (
+  SELECT npi FROM provider_directory WHERE tin IS NOT NULL GROUP BY npi HAVING count(DISTINCT tin) >= 2)
+"""
+
+BILLING_CODE_AUDIT_SQL = """
+SELECT billing_code, 'blank_code' AS rule FROM billing_code_list WHERE billing_code IS NULL OR billing_code = ''
+UNION ALL SELECT billing_code, 'long_code' FROM billing_code_list WHERE length(billing_code) > 5
+UNION ALL SELECT billing_code, 'short_code' FROM billing_code_list WHERE length(billing_code) BETWEEN 1 AND 4
+UNION ALL SELECT billing_code, 'bad_list' FROM billing_code_list
+ WHERE taxonomy_list IS NULL OR NOT (
+   starts_with(taxonomy_list, '{') AND ends_with(taxonomy_list, '}') AND length(taxonomy_list) >= 2
+   AND len(list_filter(string_split(substr(taxonomy_list, 2, length(taxonomy_list) - 2), ','),
+                       lambda p: trim(p) = '')) = 0)
+UNION ALL SELECT billing_code, 'repeated_code' FROM billing_code_list
+ WHERE lpad(billing_code, 5, '0') IN (SELECT lpad(billing_code, 5, '0') FROM billing_code_list
+                                      WHERE billing_code IS NOT NULL GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+PROVIDER_KEY_AUDIT_SQL = KEYED_SQL + """,
+pairs AS (SELECT DISTINCT provider_group_id, npi, tin FROM keyed),
+per_key AS (SELECT provider_group_id, count(*) AS n FROM pairs GROUP BY 1)
+SELECT count(*) AS key_count, coalesce(sum(n), 0) AS pair_count,
+       coalesce(sum(CASE WHEN n > 1 THEN 1 ELSE 0 END), 0) AS collided_keys
+FROM per_key
+"""
+
+RATE_HASH_COLLISIONS_SQL = KEYED_SQL + """,
+per_pair AS (SELECT provider_group_id, npi, tin, count(*) AS r FROM keyed GROUP BY ALL)
+SELECT provider_group_id, count(*) AS pair_count, sum(r) AS flat_rows
+FROM per_pair GROUP BY provider_group_id HAVING count(*) > 1
+"""

@@ -4,14 +4,11 @@ DuckDB connection over its tables."""
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from ratelens.session import build_session  # noqa: E402
+from ratelens.session import build_session
 
 
 @pytest.fixture(scope="session")

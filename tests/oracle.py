@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import math
 import os
 from collections import Counter
 
@@ -56,9 +57,28 @@ def duck_rows(con, sql: str) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _key(row: tuple) -> tuple:
+    return tuple((0, round(v, 3)) if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _same_within_float_noise(got: Counter, want: Counter) -> bool:
+    """Equal multisets once float columns may differ by summation-order noise."""
+    left = sorted(got.elements(), key=_key)
+    right = sorted(want.elements(), key=_key)
+    return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
+
+
 def assert_same(spark_df, con, sql: str, show: int = 5) -> None:
     got, want = rows_of(spark_df), duck_rows(con, sql)
-    if got != want:
+    if got != want and not _same_within_float_noise(got, want):
         extra = list((got - want).items())[:show]
         missing = list((want - got).items())[:show]
         raise AssertionError(
