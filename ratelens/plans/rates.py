@@ -332,7 +332,7 @@ flat AS (
 
 FLATTEN_RATES_SQL = FLATTEN_SQL + "SELECT * FROM flat"
 
-KEYED_SQL = FLATTEN_SQL + """,
+_KEYED_TEMPLATE = FLATTEN_SQL + """,
 keyed AS (
   SELECT doc_id, billing_code, billing_code_type, negotiation_arrangement, npi, tin_type,
          replace(tin, '-', '') AS tin, billing_class, billing_code_modifier, negotiated_rate,
@@ -350,7 +350,16 @@ network AS (
          list_transform(service_code, lambda x: CASE WHEN regexp_full_match(trim(x), '[+-]?[0-9]+')
                                                 THEN TRY_CAST(trim(x) AS INTEGER) END) AS service_code
   FROM keyed WHERE billing_code IS NOT NULL AND billing_code <> ''),
-directory AS (
+{directory_and_codes}listed AS (
+  SELECT n.*, c.taxonomy_list FROM network n JOIN codes c ON c.billing_code = n.billing_code),
+enriched AS (
+  SELECT r.provider_group_id, r.npi, r.tin_type, r.tin, d.prv_city, d.prv_phone, d.prv_state,
+         d.prv_street_1, d.prv_type_code, d.prv_zip, d.lat, d.lon, d.provider_full_name, d.prv_taxonomy,
+         d.prv_specialty
+  FROM refs r JOIN directory d ON d.npi = r.npi AND d.tin = r.tin)
+"""
+
+_DIRECTORY_AND_CODES = """directory AS (
   SELECT npi, tin, prv_city, prv_phone, prv_state, prv_street_1,
          CAST(CASE prv_type_code WHEN 'P' THEN 1 WHEN 'F' THEN 2 END AS SMALLINT) AS prv_type_code,
          prv_zip,
@@ -368,20 +377,15 @@ codes AS (
   SELECT lpad(billing_code, 5, '0') AS billing_code, billing_code_type, billing_description,
          [regexp_replace(regexp_replace(taxonomy_list, '^\\{', ''), '\\}$', '')] AS taxonomy_list
   FROM billing_code_list WHERE billing_code IS NOT NULL AND billing_code <> ''),
-listed AS (
-  SELECT n.*, c.taxonomy_list FROM network n JOIN codes c ON c.billing_code = n.billing_code),
-enriched AS (
-  SELECT r.provider_group_id, r.npi, r.tin_type, r.tin, d.prv_city, d.prv_phone, d.prv_state,
-         d.prv_street_1, d.prv_type_code, d.prv_zip, d.lat, d.lon, d.provider_full_name, d.prv_taxonomy,
-         d.prv_specialty
-  FROM refs r JOIN directory d ON d.npi = r.npi AND d.tin = r.tin)
 """
+KEYED_SQL = _KEYED_TEMPLATE.replace("{directory_and_codes}", _DIRECTORY_AND_CODES)
+_REFERENCE_CTES = "WITH " + _DIRECTORY_AND_CODES.rstrip().rstrip(",") + "\n"
 
 KEY_PROVIDERS_SQL = KEYED_SQL + "SELECT * FROM keyed"
 PROVIDER_REFS_SQL = KEYED_SQL + "SELECT * FROM refs"
 NETWORK_RATES_SQL = KEYED_SQL + "SELECT * FROM network"
-CLEAN_PROVIDER_DIRECTORY_SQL = KEYED_SQL + "SELECT * FROM directory"
-CLEAN_BILLING_CODES_SQL = KEYED_SQL + "SELECT * FROM codes"
+CLEAN_PROVIDER_DIRECTORY_SQL = _REFERENCE_CTES + "SELECT * FROM directory"
+CLEAN_BILLING_CODES_SQL = _REFERENCE_CTES + "SELECT * FROM codes"
 LISTED_RATES_SQL = KEYED_SQL + "SELECT * FROM listed"
 ENRICH_PROVIDERS_SQL = KEYED_SQL + "SELECT * FROM enriched"
 
