@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ratelens.functions.text import digits_to_long, strip_hyphens
 from ratelens.operators.components import bipartite_components
 from ratelens.plans.rates import flatten_rates
-from ratelens.session import work_root
 from ratelens.sources.tables import read_table
 
 
@@ -38,6 +37,5 @@ def provider_entity_components_df(edges: DataFrame) -> DataFrame:
 
 def provider_entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisations of NPIs linked through shared TINs."""
-    work_root(spark)
     edges = provider_edges_df(read_table(spark, data_dir, "provider_directory"), flatten_rates(spark, data_dir))
     return provider_entity_components_df(edges)

@@ -88,3 +88,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
         return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
                                upperBound=upper, numPartitions=num_partitions, properties=properties)
     return spark.read.jdbc(url, table, properties=properties)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a folder of the shared work area)
+    and read it back. Computes ``df`` once, cuts its lineage (a lost executor
+    re-reads the files instead of recomputing) and gives later joins exact
+    file sizes to plan with."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
