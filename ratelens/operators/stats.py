@@ -23,22 +23,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
-    """One row per group of ``keys`` (nulls are a group): the middle non-null
-    value, or the mean of the two middle values for an even count."""
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
-              .agg(F.count(F.lit(1)).alias("_c")))
+def value_counts(df: DataFrame, keys: list[str], value: str, count: str = "_c") -> DataFrame:
+    """(keys, value, count) of the non-null values, partially aggregated."""
+    return (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+            .agg(F.count(F.lit(1)).alias(count)))
+
+
+def median_of_counts(counts: DataFrame, keys: list[str], value: str, name: str = "median",
+                     count: str = "_c", total: str | None = None) -> DataFrame:
+    """Exact median per group from (keys, value, count) rows: the middle
+    value, or the mean of the two middle values for an even total. With
+    ``total``, the group's number of values is returned too."""
     w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
     walked = counts.select(
-        *keys, value, "_c",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hi"),
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
-    lo = F.col("_hi") - F.col("_c") + 1
+        *keys, value, count,
+        F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hi"),
+        F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
+    lo = F.col("_hi") - F.col(count) + 1
     first = F.floor((F.col("_n") + 1) / 2)
     second = F.floor(F.col("_n") / 2) + 1
     holds_first = (first >= lo) & (first <= F.col("_hi"))
     holds_second = (second >= lo) & (second <= F.col("_hi"))
     middle = walked.where(holds_first | holds_second)
+    extra = [F.max("_n").cast("bigint").alias(total)] if total else []
     return middle.groupBy(*keys).agg(
         ((F.max(F.when(holds_first, F.col(value))) + F.max(F.when(holds_second, F.col(value)))) / 2)
-        .cast("double").alias(name))
+        .cast("double").alias(name), *extra)
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """One row per group of ``keys`` (nulls are a group): the middle non-null
+    value, or the mean of the two middle values for an even count."""
+    return median_of_counts(value_counts(df, keys, value), keys, value, name)
