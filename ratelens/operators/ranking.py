@@ -4,12 +4,11 @@ Two ways to rank within a group:
 
 * ``rank_within`` -- a window over the group's rows. One task sorts a whole
   group, which is right when groups are bounded (teachers of a school).
-* ``rank_by_value`` -- for order values with few distinct values per group
-  (grades, play-count buckets, student counts). Rows are first reduced to
-  (group, value, count) with a map-side partial aggregate, the window runs
-  over those distinct values only, and the rank is joined back. A group
-  holding a third of all rows then costs one row per distinct value in the
-  window, not one per row.
+* ``rank_by_value`` -- for groups that may be very large (a genre, a
+  school). Rows are first reduced to (group, value, count) with a map-side
+  partial aggregate; the distinct values are then placed in bucketed order
+  (``value_positions``), so even a group holding a third of all rows is
+  ranked by many tasks, and the rank is joined back to the rows.
 """
 
 from __future__ import annotations
@@ -17,6 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelens.operators.stats import join_null_safe, value_positions
+from ratelens.session import new_work_dir
+from ratelens.sources.sinks import stage
+
 
 def _order(col: str, descending: bool, nulls_first: bool) -> Column:
     c = F.col(col)
@@ -36,19 +39,31 @@ def rank_by_value(df: DataFrame, keys: list[str], value: str, name: str, descend
                   nulls_first: bool = True, dense: bool = False) -> DataFrame:
     """Add ``name``: the rank of ``value`` within ``keys``, computed on distinct
     values. Equal values share a rank; with ``dense`` there are no gaps.
-    Null keys form one group and null values rank as ``nulls_first`` says."""
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(_order(value, descending, nulls_first))
-    if dense:
-        ranked = counts.select(*keys, value, F.row_number().over(w).alias(name))
-    else:
-        before = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        ranked = counts.select(*keys, value, (F.coalesce(before, F.lit(0)) + 1).cast("int").alias(name))
+    Null keys form one group and null values rank as ``nulls_first`` says.
+
+    The distinct values are placed with ``value_positions``, so a group with
+    many distinct values is ordered in buckets by many tasks, never whole in
+    one task.
+    """
+    counts = stage(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")),
+                   new_work_dir(df.sparkSession, "rank_counts"))
+    weight = F.lit(1).cast("bigint") if dense else F.col("_c")
+    placed = value_positions(counts.where(F.col(value).isNotNull()).select(*keys, value, weight.alias("_w")),
+                             keys, value, count="_w", staged=True)
+    nulls = counts.where(F.col(value).isNull()).select(*keys, weight.alias("_nulls"))
+    placed = join_null_safe(placed, nulls, keys, "left")
+    before = (F.col("_n") - F.col("_hi")) if descending else (F.col("_lo") - 1)
+    shift = F.coalesce(F.col("_nulls"), F.lit(0)) if nulls_first else F.lit(0)
+    ranked_values = placed.select(*keys, value, (before + shift + 1).cast("int").alias(name))
+    totals = placed.groupBy(*keys).agg(F.max("_n").alias("_n"))
+    null_rank = F.lit(1) if nulls_first else F.coalesce(F.col("_n"), F.lit(0)) + 1
+    ranked_nulls = join_null_safe(nulls, totals, keys, "left").select(
+        *keys, F.lit(None).cast(df.schema[value].dataType).alias(value), null_rank.cast("int").alias(name))
+    ranked = ranked_values.unionByName(ranked_nulls)
     # Fresh names on the ranked side keep the self-join unambiguous; the
     # null-safe equality ranks null keys and null values as groups too.
     match = [f"_match{i}" for i in range(len(keys) + 1)]
-    ranked = ranked.select(*[F.col(c).alias(m) for c, m in zip([*keys, value], match)],
-                           F.col(name).cast("int").alias(name))
+    ranked = ranked.select(*[F.col(c).alias(m) for c, m in zip([*keys, value], match)], name)
     cond = [F.col(c).eqNullSafe(F.col(m)) for c, m in zip([*keys, value], match)]
     return df.join(ranked, cond, "inner").drop(*match)
 

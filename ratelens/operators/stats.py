@@ -1,11 +1,13 @@
 """Exact order statistics and null-safe joins for grouped data.
 
-``exact_median`` avoids holding a group's values in one in-memory buffer (as
-the ``percentile`` aggregate does): values are first reduced to distinct
-(group, value, count) rows with a map-side partial aggregate, then one window
-per group walks the sorted distinct values (an external, spillable sort) to
-find the middle positions. A billing code holding a third of all prices costs
-one row per distinct price, not one per price.
+Values are first reduced to distinct (group, value, count) rows with a
+map-side partial aggregate, so duplicates never travel. Positions of the
+distinct values within their group are then computed without ordering a
+whole group in one task: a mergeable quantile sketch gives each group
+``buckets`` value ranges, exact per-bucket counts give every bucket its
+offset, and each task orders only one bucket of one group. A group holding a
+third of all rows is thus split ``buckets`` ways, and the results stay exact
+(the sketch only decides where the cuts fall).
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelens.session import new_work_dir
+from ratelens.sources.sinks import stage
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null as equal to null (a null billing class is
@@ -29,21 +34,49 @@ def value_counts(df: DataFrame, keys: list[str], value: str, count: str = "_c")
             .agg(F.count(F.lit(1)).alias(count)))
 
 
+DEFAULT_BUCKETS = 64
+
+
+def value_positions(counts: DataFrame, keys: list[str], value: str, count: str = "_c",
+                    buckets: int = DEFAULT_BUCKETS, staged: bool = False) -> DataFrame:
+    """Add ``_lo``, ``_hi`` (1-based positions that the value's ``count``
+    copies occupy in ascending order within the group) and ``_n`` (the group's
+    total) to (keys, value, count) rows of non-null values. The counts are
+    staged once in the work folder (unless ``staged``) because three branches
+    read them."""
+    if not staged:
+        counts = stage(counts, new_work_dir(counts.sparkSession, "value_counts"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*keys).agg(
+        F.percentile_approx(value, cuts, buckets * 10).alias("_bounds"))
+    bucketed = join_null_safe(counts, bounds, keys).select(
+        *keys, value, count, F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_bucket"))
+    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(F.sum(count).alias("_bucket_n"))
+    w = Window.partitionBy(*keys).orderBy("_bucket")
+    offsets = per_bucket.select(
+        *keys, "_bucket",
+        F.coalesce(F.sum("_bucket_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+        F.sum("_bucket_n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("_n"))
+    placed = join_null_safe(bucketed, offsets, [*keys, "_bucket"])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(F.col(value).asc())
+    hi = F.col("_offset") + F.sum(count).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.select(*keys, value, count, hi.alias("_hi"), "_n").withColumn(
+        "_lo", F.col("_hi") - F.col(count) + 1)
+
+
 def median_of_counts(counts: DataFrame, keys: list[str], value: str, name: str = "median",
-                     count: str = "_c", total: str | None = None) -> DataFrame:
+                     count: str = "_c", total: str | None = None,
+                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact median per group from (keys, value, count) rows: the middle
     value, or the mean of the two middle values for an even total. With
     ``total``, the group's number of values is returned too."""
-    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
-    walked = counts.select(
-        *keys, value, count,
-        F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hi"),
-        F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
-    lo = F.col("_hi") - F.col(count) + 1
+    walked = value_positions(counts, keys, value, count, buckets)
     first = F.floor((F.col("_n") + 1) / 2)
     second = F.floor(F.col("_n") / 2) + 1
-    holds_first = (first >= lo) & (first <= F.col("_hi"))
-    holds_second = (second >= lo) & (second <= F.col("_hi"))
+    holds_first = (first >= F.col("_lo")) & (first <= F.col("_hi"))
+    holds_second = (second >= F.col("_lo")) & (second <= F.col("_hi"))
     middle = walked.where(holds_first | holds_second)
     extra = [F.max("_n").cast("bigint").alias(total)] if total else []
     return middle.groupBy(*keys).agg(
