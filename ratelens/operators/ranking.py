@@ -36,15 +36,19 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str,
 
 
 def rank_by_value(df: DataFrame, keys: list[str], value: str, name: str, descending: bool = True,
-                  nulls_first: bool = True, dense: bool = False) -> DataFrame:
+                  nulls_first: bool = True, dense: bool = False, small_domain: bool = False) -> DataFrame:
     """Add ``name``: the rank of ``value`` within ``keys``, computed on distinct
     values. Equal values share a rank; with ``dense`` there are no gaps.
     Null keys form one group and null values rank as ``nulls_first`` says.
 
     The distinct values are placed with ``value_positions``, so a group with
     many distinct values is ordered in buckets by many tasks, never whole in
-    one task.
+    one task. With ``small_domain`` (values from a small fixed set, such as
+    grades 1-12 or one-decimal ratings) a group has few distinct values
+    whatever its size, and one window over them suffices.
     """
+    if small_domain:
+        return _rank_small_domain(df, keys, value, name, descending, nulls_first, dense)
     counts = stage(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")),
                    new_work_dir(df.sparkSession, "rank_counts"))
     weight = F.lit(1).cast("bigint") if dense else F.col("_c")
@@ -68,6 +72,21 @@ def rank_by_value(df: DataFrame, keys: list[str], value: str, name: str, descend
     return df.join(ranked, cond, "inner").drop(*match)
 
 
+def _rank_small_domain(df: DataFrame, keys: list[str], value: str, name: str, descending: bool,
+                       nulls_first: bool, dense: bool) -> DataFrame:
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(_order(value, descending, nulls_first))
+    if dense:
+        rank = F.row_number().over(w)
+    else:
+        rank = F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
+    match = [f"_match{i}" for i in range(len(keys) + 1)]
+    ranked = counts.select(*[F.col(c).alias(m) for c, m in zip([*keys, value], match)],
+                           rank.cast("int").alias(name))
+    cond = [F.col(c).eqNullSafe(F.col(m)) for c, m in zip([*keys, value], match)]
+    return df.join(ranked, cond, "inner").drop(*match)
+
+
 def running_sum(df: DataFrame, keys: list[str], order: list[Column], col: str, name: str) -> DataFrame:
     """Add ``name``: the sum of non-null ``col`` over this row and all rows
     before it within ``keys`` in ``order`` (null while none is non-null).

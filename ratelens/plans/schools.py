@@ -73,11 +73,13 @@ def student_seniority_df(student: DataFrame, as_of: str | _dt.date = DEFAULT_AS_
 
 def student_grade_rank_df(student: DataFrame, school: DataFrame) -> DataFrame:
     """Grade rank within the school, highest first, null grades first. Grades
-    have few distinct values, so the rank is computed per distinct grade."""
+    come from a small set, so the rank is computed over a school's distinct
+    grades, whatever the school's size."""
     s = (student.join(school.select("school_id", "school_name"), "school_id")
          .select("school_id", "school_name", person_name("first_name", "last_name").alias("full_name"),
                  "grade"))
-    return (rank_by_value(s, ["school_id"], "grade", "grade_rank", descending=True, nulls_first=True)
+    return (rank_by_value(s, ["school_id"], "grade", "grade_rank", descending=True, nulls_first=True,
+                          small_domain=True)
             .select("school_name", "full_name", "grade", "grade_rank")
             .orderBy("school_name", "grade_rank"))
 

@@ -121,7 +121,7 @@ def episode_consistency_df(series: DataFrame, episode: DataFrame,
                                band(F.col("consistency_score"), CONSISTENCY_BANDS, "Highly Variable",
                                     inclusive_upper=True))
     ranked = rank_by_value(scored, ["series_id", "season_number"], "rating", "season_rank",
-                           descending=True, nulls_first=True)
+                           descending=True, nulls_first=True, small_domain=True)
     return (ranked.select("series_name", "episode_title", "consistency_score", "consistency_category",
                           "season_rank", "recent_episodes", "max_series_rating")
             .orderBy("series_name", "consistency_score"))

@@ -64,3 +64,17 @@ def test_audit_table_rules(spark):
     assert got == sorted([(1, "primary_key"), (1, "primary_key"), (None, "primary_key"),
                           (1, "not_null:name"), (1, "check:qty"), (None, "width:name"),
                           (1, "foreign_key:pid")], key=repr)
+
+
+def test_small_domain_rank_matches_window(spark):
+    # made-up grades with a null and repeats in one large group
+    rows = [("s1", g) for g in [12, 12, 11, None, 3, 3, 3, 1]] + [("s2", None), (None, 5), (None, 5)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    for dense in (False, True):
+        fn = F.dense_rank() if dense else F.rank()
+        want = sorted((tuple(r) for r in df.select(
+            "g", "v", fn.over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first()))).collect()), key=repr)
+        got = sorted((tuple(r) for r in ranking.rank_by_value(df, ["g"], "v", "r", True, True, dense,
+                                                             small_domain=True)
+                      .select("g", "v", "r").collect()), key=repr)
+        assert got == want
