@@ -96,9 +96,15 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column], col: str, n
     return df.withColumn(name, F.sum(col).over(w))
 
 
-def partition_total(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of non-null ``col`` of the row's whole group."""
-    return df.withColumn(name, F.sum(col).over(Window.partitionBy(*keys)))
+def group_total(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of non-null ``col`` of the row's whole group. The
+    sum is a partial aggregate joined back on the keys (null keys included),
+    so no task has to hold a whole group."""
+    totals = df.groupBy(*keys).agg(F.sum(col).alias(name))
+    match = [f"_match{i}" for i in range(len(keys))]
+    totals = totals.select(*[F.col(k).alias(m) for k, m in zip(keys, match)], name)
+    cond = [F.col(k).eqNullSafe(F.col(m)) for k, m in zip(keys, match)]
+    return df.join(totals, cond, "inner").drop(*match)
 
 
 def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.scores import as_date, completed_years, round_ratio
 from ratelens.functions.text import person_name
 from ratelens.operators.audits import audit_table, union_all
-from ratelens.operators.ranking import (assign_ids, partition_total, rank_by_value, rank_within,
-                                        running_sum)
+from ratelens.operators.ranking import assign_ids, group_total, rank_by_value, running_sum
 from ratelens.sources.tables import read_table
 
 DEFAULT_AS_OF = _dt.date(2025, 6, 1)
@@ -55,7 +54,7 @@ def _teachers_at_schools(teacher: DataFrame, school: DataFrame) -> DataFrame:
 def teacher_salary_rank_df(teacher: DataFrame, school: DataFrame) -> DataFrame:
     """Salary rank within the school, highest first, null salaries first."""
     t = _teachers_at_schools(teacher, school)
-    return (rank_within(t, ["school_id"], [F.col("salary").desc_nulls_first()], "salary_rank")
+    return (rank_by_value(t, ["school_id"], "salary", "salary_rank", descending=True, nulls_first=True)
             .select("teacher_name", "school_name", "salary", "salary_rank")
             .orderBy("school_name", "salary_rank"))
 
@@ -88,7 +87,7 @@ def cumulative_salary_df(teacher: DataFrame, school: DataFrame) -> DataFrame:
     """Each teacher with the total salary of their school (the whole group's
     sum on every row, as the original report computes it)."""
     t = _teachers_at_schools(teacher, school)
-    return (partition_total(t, ["school_id"], "salary", "cumulative_salary")
+    return (group_total(t, ["school_id"], "salary", "cumulative_salary")
             .select("school_name", "teacher_name", "hire_date", "salary",
                     F.col("cumulative_salary").cast("decimal(20,2)").alias("cumulative_salary"))
             .orderBy("hire_date"))
