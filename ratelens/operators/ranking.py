@@ -96,6 +96,37 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column], col: str, n
     return df.withColumn(name, F.sum(col).over(w))
 
 
+def bucketed_running_sum(df: DataFrame, keys: list[str], order_day: str, tie_break: str, col: str,
+                         name: str, buckets: int = 64) -> DataFrame:
+    """Add ``name``: the running sum of non-null ``col`` within ``keys`` in
+    order of the date ``order_day`` (nulls last), then ``tie_break`` (null
+    while no value is non-null).
+
+    Each group is cut into date ranges by a mergeable quantile sketch; a
+    window runs within each (group, range) only, and the exact sums of the
+    earlier ranges are added, so a very large group is summed by many tasks.
+    Rows of one date always share a range.
+    """
+    day = F.coalesce(F.datediff(F.col(order_day), F.lit("1970-01-01")), F.lit(2 ** 31 - 1))
+    dated = df.withColumn("_day", day)
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = dated.groupBy(*keys).agg(F.percentile_approx("_day", cuts, buckets * 10).alias("_bounds"))
+    bucketed = join_null_safe(dated, bounds, keys).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_day")))).drop("_bounds")
+    sums = bucketed.groupBy(*keys, "_bucket").agg(F.sum(col).alias("_bucket_sum"))
+    before = F.sum("_bucket_sum").over(Window.partitionBy(*keys).orderBy("_bucket")
+                                       .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sums.select(*keys, "_bucket", before.alias("_offset"))
+    placed = join_null_safe(bucketed, offsets, [*keys, "_bucket"])
+    within = F.sum(col).over(Window.partitionBy(*keys, "_bucket")
+                             .orderBy(F.col(order_day).asc_nulls_last(), F.col(tie_break))
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = placed.withColumn("_within", within)
+    total = F.when(F.col("_offset").isNull() & F.col("_within").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0)))
+    return placed.withColumn(name, total).drop("_day", "_bucket", "_offset", "_within")
+
+
 def group_total(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
     """Add ``name``: the sum of non-null ``col`` of the row's whole group. The
     sum is a partial aggregate joined back on the keys (null keys included),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.scores import as_date, completed_years, round_ratio
 from ratelens.functions.text import person_name
 from ratelens.operators.audits import audit_table, union_all
-from ratelens.operators.ranking import assign_ids, group_total, rank_by_value, running_sum
+from ratelens.operators.ranking import assign_ids, bucketed_running_sum, group_total, rank_by_value
 from ratelens.sources.tables import read_table
 
 DEFAULT_AS_OF = _dt.date(2025, 6, 1)
@@ -97,8 +97,7 @@ def running_salary_df(teacher: DataFrame, school: DataFrame) -> DataFrame:
     """Running salary total within the school by hire date (nulls last), then
     teacher id."""
     t = _teachers_at_schools(teacher, school)
-    return (running_sum(t, ["school_id"], [F.col("hire_date").asc_nulls_last(), F.col("teacher_id")],
-                        "salary", "cumulative_salary")
+    return (bucketed_running_sum(t, ["school_id"], "hire_date", "teacher_id", "salary", "cumulative_salary")
             .select("teacher_id", "school_name", "teacher_name", "hire_date", "salary",
                     F.col("cumulative_salary").cast("decimal(20,2)").alias("cumulative_salary")))
 

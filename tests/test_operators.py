@@ -78,3 +78,21 @@ def test_small_domain_rank_matches_window(spark):
                                                              small_domain=True)
                       .select("g", "v", "r").collect()), key=repr)
         assert got == want
+
+
+def test_bucketed_running_sum_matches_window(spark):
+    # made-up hires: one large school with repeated and null dates and null salaries
+    import datetime as dt
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(3000):
+        day = None if i % 97 == 0 else dt.date(2000, 1, 1) + dt.timedelta(days=int(rng.integers(0, 4000)))
+        pay = None if i % 13 == 0 else float(rng.integers(1, 1000))
+        rows.append(("big" if i % 10 else "small", i, day, pay))
+    rows += [(None, 5000, None, None), (None, 5001, dt.date(2001, 1, 1), 5.0)]
+    df = spark.createDataFrame(rows, "g string, id long, d date, s double")
+    w = (Window.partitionBy("g").orderBy(F.col("d").asc_nulls_last(), F.col("id"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    want = {r.id: r.t for r in df.select("id", F.sum("s").over(w).alias("t")).collect()}
+    got = {r.id: r.t for r in ranking.bucketed_running_sum(df, ["g"], "d", "id", "s", "t").collect()}
+    assert got == want
