@@ -29,8 +29,9 @@ from ratelens.plans.rates import (clean_billing_codes_df, clean_provider_directo
                                   flatten_rates_df, key_providers_df, listed_rates_df, network_rates_df,
                                   provider_refs_df, provider_table_with_geom_df, unmatched_providers_df)
 from ratelens.session import work_root
+from ratelens.sources.documents import document_tables, read_rate_documents
 from ratelens.sources.sinks import publish_table, write_parquet
-from ratelens.sources.tables import read_table
+from ratelens.sources.tables import read_csv_text, read_table
 
 
 class UnreadableDocumentsError(RuntimeError):
@@ -82,6 +83,21 @@ def run_rate_etl(spark: SparkSession, items: DataFrame, files: DataFrame, direct
     return spark.createDataFrame(sorted(counts.items()), "output string, rows bigint")
 
 
+def rate_pipeline(spark: SparkSession, rate_dir: str, directory_path: str, codes_path: str, out_dir: str,
+                  quarantine_dir: str | None = None, tables: dict[str, str] | None = None) -> DataFrame:
+    """The job over delivered inputs: a folder of ``*.json.gz`` price
+    documents, the provider directory (Parquet) and the billing-code list (CSV
+    with a header, read as text). With ``quarantine_dir`` unreadable documents
+    and failing items are written there instead of failing the run."""
+    docs = read_rate_documents(spark, rate_dir, quarantine=quarantine_dir is not None)
+    if quarantine_dir:
+        write_parquet(docs.where(F.col("_corrupt_record").isNotNull()), f"{quarantine_dir}/documents")
+    files, items = document_tables(docs)
+    return run_rate_etl(spark, items, files, spark.read.parquet(directory_path),
+                        read_csv_text(spark, codes_path), out_dir,
+                        quarantine_dir=f"{quarantine_dir}/items" if quarantine_dir else None, tables=tables)
+
+
 def rate_etl_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job over a data folder. Datasets go to a folder of the
     session's work folder named after the input (so a rerun replaces them);
