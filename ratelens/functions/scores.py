@@ -89,9 +89,10 @@ def completed_years(d: Column | str, as_of: str | _dt.date | Column) -> Column:
 
 def impact_score(rating: Column | str, air_date: Column | str,
                  as_of: str | _dt.date | Column) -> Column:
-    """5 x rating (null as 0) + calendar months / 12, exact, to 2 places."""
+    """5 x rating (null as 0) + calendar months / 12, exact, to 2 places:
+    with the rating in tenths R, (60 R + 10 months) / 120."""
     months = calendar_months(air_date, as_of).cast("bigint")
-    return round_ratio(tenths(rating) * 6 + months * 10, 120)
+    return round_ratio(tenths(rating) * 60 + months * 10, 120)
 
 
 def longevity_score(rating: Column | str, season: Column | str) -> Column:

@@ -218,7 +218,7 @@ def longevity_report_csv(spark: SparkSession, data_dir: str, out_path: str | Non
 EPISODE_IMPACT_SQL = """
 WITH e AS (
   SELECT e.series_id, s.series_name, e.episode_title, e.rating,
-         6 * CAST(coalesce(e.rating, 0) * 10 AS BIGINT)
+         60 * CAST(coalesce(e.rating, 0) * 10 AS BIGINT)
          + 10 * ((2025 * 12 + 6) - (year(e.air_date) * 12 + month(e.air_date))) AS num
   FROM episode e JOIN series s ON s.series_id = e.series_id),
 sc AS (SELECT *, sign(num) * ((2 * abs(num) * 100 + 120) // 240) AS q FROM e),
@@ -287,7 +287,7 @@ x AS (SELECT e.episode_id, e.season_number, CAST(coalesce(e.rating, 0) * 10 AS B
              (2025 * 12 + 6) - (year(e.air_date) * 12 + month(e.air_date)) AS months,
              coalesce(st.s10, 0) AS s10, coalesce(st.n, 0) AS n
       FROM episode e LEFT JOIN st ON st.series_id = e.series_id),
-y AS (SELECT *, 6 * r10 + 10 * months AS inum,
+y AS (SELECT *, 60 * r10 + 10 * months AS inum,
              CASE WHEN n > 0 THEN abs(r10 * n - s10) ELSE abs(r10) END AS cnum,
              CASE WHEN n > 0 THEN n ELSE 1 END AS cden FROM x)
 SELECT episode_id,

@@ -87,3 +87,22 @@ def test_trunc_div_matches_sql_integer_division(spark):
     df = spark.createDataFrame([(1_500_000,), (-150_000,), (0,), (2_000_000_000,)], "p int")
     got = [r[0] for r in df.select(scores.trunc_div("p", 100000)).collect()]
     assert got == [15, -1, 0, 20000]
+
+
+def test_sql_functions_agree_with_column_functions(spark):
+    from ratelens.functions.sql_functions import register_sql_functions
+    register_sql_functions(spark)
+    rows = [(decimal.Decimal("8.5"), dt.date(2010, 11, 3), 3, dt.date(2020, 2, 29)),
+            (None, dt.date(2027, 1, 1), 1, dt.date(2027, 1, 1)),
+            (decimal.Decimal("0.0"), dt.date(2015, 6, 1), 12, None)]
+    df = spark.createDataFrame(rows, "rating decimal(3,1), air date, season int, enrolled date")
+    df.createOrReplaceTempView("score_samples")
+    got = spark.sql("""SELECT impact_score(rating, air, DATE'2025-06-01') AS i, longevity_score(rating, season) AS l,
+                              consistency_score(rating, CAST(7.25 AS DECIMAL(20,10))) AS c,
+                              seniority(enrolled, DATE'2025-06-01') AS s FROM score_samples""").collect()
+    want = df.select(
+        scores.impact_score("rating", "air", "2025-06-01").alias("i"),
+        scores.longevity_score("rating", "season").alias("l"),
+        scores.consistency_score("rating", F.lit(725), F.lit(10)).alias("c"),
+        scores.seniority("enrolled", "2025-06-01").alias("s")).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
