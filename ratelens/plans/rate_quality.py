@@ -73,10 +73,12 @@ def duplicate_rate_items_df(items: DataFrame) -> DataFrame:
     """(doc_id, item_seq) delivered more than once: copies, distinct contents
     (ignoring received_at) and first and last arrival.
 
-    Contents are compared through two independent hashes of the whole row
-    (96 bits), so only the hashes, not the nested rows, are shuffled.
+    Contents are compared through two independent hashes (96 bits) of the
+    row written as JSON text, which keeps null array elements and their
+    positions (Spark's hash of an array skips nulls), so only the hashes, not
+    the nested rows, are shuffled.
     """
-    content = F.struct(*[c for c in items.columns if c not in ("received_at",)])
+    content = F.to_json(F.struct(*[c for c in items.columns if c not in ("received_at",)]))
     fingerprint = F.struct(F.xxhash64(content).alias("h1"), F.hash(content).alias("h2"))
     return (items.groupBy("doc_id", "item_seq")
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(fingerprint).alias("distinct_contents"),

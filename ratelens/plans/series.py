@@ -144,13 +144,13 @@ def series_constraint_audit_df(series: DataFrame, episode: DataFrame) -> DataFra
     """Violations of the series and episode table definitions."""
     s = audit_table(
         series, "series_id", [F.lit("series").alias("tbl"), F.col("series_id").alias("id")],
-        not_null=["series_name", "genre", "release_year"],
+        not_null=["series_id", "series_name", "genre", "release_year"],
         checks={"genre": F.col("genre").isin(SERIES_GENRES),
                 "release_year": F.col("release_year") >= 1990},
         widths={"series_name": 100, "genre": 50})
     e = audit_table(
         episode, "episode_id", [F.lit("episode").alias("tbl"), F.col("episode_id").alias("id")],
-        not_null=["series_id", "season_number", "episode_number", "episode_title", "air_date"],
+        not_null=["episode_id", "series_id", "season_number", "episode_number", "episode_title", "air_date"],
         checks={"season_number": F.col("season_number") >= 1,
                 "episode_number": F.col("episode_number") >= 1,
                 "rating": F.col("rating").between(0, 10)},
@@ -300,6 +300,7 @@ FROM y
 SERIES_CONSTRAINT_AUDIT_SQL = """
 SELECT 'series' AS tbl, series_id AS id, 'primary_key' AS rule FROM series
  WHERE series_id IS NULL OR series_id IN (SELECT series_id FROM series GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'series', series_id, 'not_null:series_id' FROM series WHERE series_id IS NULL
 UNION ALL SELECT 'series', series_id, 'not_null:series_name' FROM series WHERE series_name IS NULL
 UNION ALL SELECT 'series', series_id, 'not_null:genre' FROM series WHERE genre IS NULL
 UNION ALL SELECT 'series', series_id, 'not_null:release_year' FROM series WHERE release_year IS NULL
@@ -310,6 +311,7 @@ UNION ALL SELECT 'series', series_id, 'width:series_name' FROM series WHERE leng
 UNION ALL SELECT 'series', series_id, 'width:genre' FROM series WHERE length(genre) > 50
 UNION ALL SELECT 'episode', episode_id, 'primary_key' FROM episode
  WHERE episode_id IS NULL OR episode_id IN (SELECT episode_id FROM episode GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'episode', episode_id, 'not_null:episode_id' FROM episode WHERE episode_id IS NULL
 UNION ALL SELECT 'episode', episode_id, 'not_null:series_id' FROM episode WHERE series_id IS NULL
 UNION ALL SELECT 'episode', episode_id, 'not_null:season_number' FROM episode WHERE season_number IS NULL
 UNION ALL SELECT 'episode', episode_id, 'not_null:episode_number' FROM episode WHERE episode_number IS NULL

@@ -96,3 +96,13 @@ def test_bucketed_running_sum_matches_window(spark):
     want = {r.id: r.t for r in df.select("id", F.sum("s").over(w).alias("t")).collect()}
     got = {r.id: r.t for r in ranking.bucketed_running_sum(df, ["g"], "d", "id", "s", "t").collect()}
     assert got == want
+
+
+def test_duplicate_contents_keep_null_array_elements(spark):
+    from ratelens.plans.rate_quality import duplicate_rate_items_df
+    # made-up items: copies of (1, 0) differ only by a null element's position
+    rows = [(1, 0, ["a", None], 1), (1, 0, [None, "a"], 2), (1, 0, ["a", None], 3), (2, 0, ["b"], 1),
+            (2, 0, ["b"], 2), (3, 0, [], 1), (3, 0, None, 2), (4, 0, ["x"], 1)]
+    df = spark.createDataFrame(rows, "doc_id long, item_seq int, codes array<string>, received_at long")
+    got = {(r.doc_id, r.copies, r.distinct_contents) for r in duplicate_rate_items_df(df).collect()}
+    assert got == {(1, 3, 2), (2, 2, 1), (3, 2, 2)}
