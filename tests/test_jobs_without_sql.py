@@ -234,3 +234,19 @@ def test_etl_refuses_orphan_items_without_quarantine(spark, odd_dir):
                               t("provider_directory"), t("billing_code_list"), tempfile.mkdtemp(),
                               tables={"nr_table": "etl_orphans.nr", "pr_table": "etl_orphans.pr",
                                       "bill_table": "etl_orphans.bill"})
+
+
+def test_latest_rates_merge_touches_only_delivered_plans(spark, sf001):
+    path = f"{tempfile.mkdtemp(prefix='current-')}/rates"
+    rows = rv._rows(spark, sf001)
+    plans = sorted(r.plan_id for r in rows.select("plan_id").distinct().collect())
+    first, rest = plans[: len(plans) // 2], plans[len(plans) // 2:]
+    rv.upsert_latest_rates(spark, rv.latest_rates_df(rows.where(F.col("plan_id").isin(first))), path)
+    after_first = rows_of(spark.read.parquet(path).drop("plan_bucket"))
+    merged = rv.upsert_latest_rates(spark, rv.latest_rates_df(rows.where(F.col("plan_id").isin(rest))), path)
+    whole = rows_of(rv.latest_rates_df(rows))
+    assert rows_of(merged) == whole
+    assert sum(v for k, v in after_first.items() if k[0] in first) == \
+        sum(v for k, v in whole.items() if k[0] in first)
+    again = rv.upsert_latest_rates(spark, rv.latest_rates_df(rows), path)
+    assert rows_of(again) == whole
