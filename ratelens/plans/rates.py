@@ -161,7 +161,8 @@ def enrich_providers_df(refs: DataFrame, directory: DataFrame) -> DataFrame:
 def specialty_matched_rates_df(listed: DataFrame, providers: DataFrame) -> DataFrame:
     """Listed rates joined to enriched providers on the 32-bit key, kept when
     the code's taxonomy list shares an element with the provider's taxonomy.
-    Every matching pair gives a row (quadratic per provider key); prefer
+    Every matching pair gives a row (quadratic per provider key, and the
+    unsplit list matches only single-code lists); prefer
     :func:`specialty_matched_rates_distinct_df` on real volumes."""
     return (listed.join(providers, "provider_group_id")
             .where(F.arrays_overlap("taxonomy_list", "prv_taxonomy"))

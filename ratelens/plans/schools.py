@@ -84,8 +84,8 @@ def student_grade_rank_df(student: DataFrame, school: DataFrame) -> DataFrame:
 
 
 def cumulative_salary_df(teacher: DataFrame, school: DataFrame) -> DataFrame:
-    """Each teacher with the total salary of their school (the whole group's
-    sum on every row, as the original report computes it)."""
+    """Each teacher with the total salary of their school: the whole group's
+    sum on every row, not a running total (see ``running_salary`` for that)."""
     t = _teachers_at_schools(teacher, school)
     return (group_total(t, ["school_id"], "salary", "cumulative_salary")
             .select("school_name", "teacher_name", "hire_date", "salary",
