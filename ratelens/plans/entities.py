@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.text import digits_to_long, strip_hyphens
 from ratelens.operators.components import bipartite_components
-from ratelens.plans.rates import flatten_rates
+from ratelens.plans.rates import readable_items
 from ratelens.sources.tables import read_table
 
 
@@ -25,6 +25,19 @@ def provider_edges_df(raw_directory: DataFrame, flat: DataFrame) -> DataFrame:
     return listed.unionByName(priced).distinct()
 
 
+def priced_provider_pairs_df(items: DataFrame) -> DataFrame:
+    """The (npi, tin) pairs of the flattened price rows without forming them:
+    a price row exists for every NPI of a group exactly when its rate entry
+    has at least one price, so groups are exploded only for entries with
+    prices, and the NPI x price fan-out is skipped."""
+    entries = items.select(F.explode("negotiated_rates").alias("r")).where(
+        F.size(F.col("r.negotiated_prices")) > 0)
+    groups = entries.select(F.explode("r.provider_groups").alias("g"))
+    return (groups.select(F.explode("g.npi").alias("npi"),
+                          digits_to_long(strip_hyphens(F.col("g.tin.value"))).alias("tin"))
+            .where(F.col("npi").isNotNull() & F.col("tin").isNotNull()))
+
+
 def provider_entity_components_df(edges: DataFrame) -> DataFrame:
     """Per NPI: its component (smallest NPI) and the component's NPI and TIN counts."""
     npi_labels, tin_labels = bipartite_components(edges, "npi", "tin")
@@ -37,5 +50,8 @@ def provider_entity_components_df(edges: DataFrame) -> DataFrame:
 
 def provider_entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisations of NPIs linked through shared TINs."""
-    edges = provider_edges_df(read_table(spark, data_dir, "provider_directory"), flatten_rates(spark, data_dir))
+    directory = read_table(spark, data_dir, "provider_directory")
+    listed = directory.where(F.col("npi").isNotNull() & F.col("tin").isNotNull()).select("npi", "tin")
+    items = readable_items(read_table(spark, data_dir, "rate_items"), read_table(spark, data_dir, "rate_files"))
+    edges = listed.unionByName(priced_provider_pairs_df(items)).distinct()
     return provider_entity_components_df(edges)

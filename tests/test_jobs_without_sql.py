@@ -250,3 +250,12 @@ def test_latest_rates_merge_touches_only_delivered_plans(spark, sf001):
         sum(v for k, v in whole.items() if k[0] in first)
     again = rv.upsert_latest_rates(spark, rv.latest_rates_df(rows), path)
     assert rows_of(again) == whole
+
+
+def test_priced_pairs_equal_pairs_of_flat_rows(spark, odd_dir):
+    items = rates.readable_items(read_table(spark, odd_dir, "rate_items"), read_table(spark, odd_dir, "rate_files"))
+    fast = {tuple(r) for r in entities.priced_provider_pairs_df(items).distinct().collect()}
+    empty_directory = read_table(spark, odd_dir, "provider_directory").where(F.lit(False))
+    slow = {tuple(r) for r in entities.provider_edges_df(empty_directory, rates.flatten_rates(spark, odd_dir))
+            .select("npi", "tin").collect()}
+    assert fast == slow and fast
