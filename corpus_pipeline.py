@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, as learned from ``labels``."""
-    chain = toxicity.learn_toxicity(toxicity.labelled_documents(docs, read_table(spark, data_dir, "labels")))
+    chain = toxicity.learn_toxicity(docs, toxicity.category_labels(read_table(spark, data_dir, "labels")))
     return chain.predict(docs).where(F.col("toxic") <= toxicity.TOXIC_FROM).select(*docs.columns)
 
 

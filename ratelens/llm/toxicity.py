@@ -78,29 +78,33 @@ def fit_category(train: DataFrame, name: str, earlier: list[str]) -> list[Transf
     return [assembler, regression.fit(assembler.transform(train))]
 
 
-def learn_toxicity(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES, most_texts: int = 20_000,
-                   least_share: float = 0.002) -> ToxicityChain:
-    """Fit the chain on ``text`` and one 0/1 column per category.
-
-    Of more than ``most_texts`` labelled texts about that many are used, chosen
-    by a hash of the text. Rows with a null text or label are left out, as are
-    words found in fewer than two texts or ``least_share`` of them. Without any row, every
-    category has probability 0.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES,
+                   most_texts: int = 20_000, least_share: float = 0.002) -> ToxicityChain:
+    """Fit the chain on ``docs`` (doc_id, text) with ``labels`` (doc_id and one
+    0/1 column per category).
+
+    Of more than ``most_texts`` labelled documents about that many are used,
+    chosen by a hash of their id; so the labels in use are few enough to be
+    sent to every task, and texts need no shuffle. Rows with a null id, text or
+    label are left out, as are words found in fewer than two texts or
+    ``least_share`` of them. Without any row, every category has probability 0.
     """
-    labelled = labelled.select("text", *categories).dropna()
+    work = new_work_dir(docs.sparkSession, "toxicity")
+    labels = labels.select("doc_id", *categories).dropna()
+    marked = labels.count()
+    if marked > most_texts:
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * most_texts // marked)
+    labelled = stage(docs.select("doc_id", "text").dropna().join(F.broadcast(labels), "doc_id"), f"{work}/texts")
     texts = labelled.count()
     if not texts:
         return ToxicityChain(None, {name: 0.0 for name in categories})
-    if texts > most_texts:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * most_texts // texts)
     fold = F.pmod(F.xxhash64(F.lit("fold"), "text"), F.lit(FOLDS))
     sample = labelled.select(F.col("text").alias("_text"), fold.alias("_fold"),
                              *[F.col(name).cast("double").alias(f"_is_{name}") for name in categories])
     tokenizer = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+")
     counter = CountVectorizer(inputCol="_tokens", outputCol="_words", binary=True, vocabSize=1 << 16,
-                              minDF=max(min(2.0, texts), float(int(least_share * min(texts, most_texts)))))
+                              minDF=max(min(2.0, texts), float(int(least_share * texts))))
     words = PipelineModel([tokenizer, counter.fit(tokenizer.transform(sample))])
-    work = new_work_dir(labelled.sparkSession, "toxicity")
     train = stage(words.transform(sample).drop("_text", "_tokens"), f"{work}/words")
 
     models: dict[str, list[Transformer] | float] = {}
@@ -118,16 +122,15 @@ def learn_toxicity(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES
     return ToxicityChain(words, models)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` with the chain's categories: a label ``quality`` of 0 is poor."""
-    return docs.select("doc_id", "text").join(labels, "doc_id").select(
-        "text", (1 - F.col("quality")).alias("poor"), "toxic")
+def category_labels(labels: DataFrame) -> DataFrame:
+    """The chain's categories from ``quality`` and ``toxic``: quality 0 is poor."""
+    return labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ``toxic`` flag and the probabilities it comes from."""
     docs = read_table(spark, data_dir, "documents")
-    chain = learn_toxicity(labelled_documents(docs, read_table(spark, data_dir, "labels")))
+    chain = learn_toxicity(docs, category_labels(read_table(spark, data_dir, "labels")))
     return chain.predict(docs.select("doc_id", "text")).select(
         "doc_id", (F.col("toxic") > TOXIC_FROM).alias("toxic"), F.col("toxic").alias("toxicity"),
         F.col("poor").alias("poor_quality"))
