@@ -7,7 +7,8 @@ round has two steps:
   neighbours, and every left node the least label among its right neighbours
   and itself;
 * shortcut: every left node whose label is another left node takes that
-  node's label when smaller (pointer jumping), so label chains halve.
+  node's label when smaller (pointer jumping), so label chains halve. In the
+  next round the node named by the old label learns of the smaller one too.
 
 Labels stop changing after a number of rounds that grows with the logarithm
 of the component diameter, and every node ends with the least left id of its
@@ -35,11 +36,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     work = new_work_dir(edges.sparkSession, "components")
     edges = stage(edges.select(left, right).distinct(), f"{work}/edges")
     labels = edges.select(left).distinct().withColumn("label", F.col(left))
+    told = labels.limit(0)
     rounds = 0
     while True:
         rounds += 1
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        proposed = edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("_proposed"))
+        proposed = (edges.join(right_labels, right).select(left, "label").unionByName(told)
+                    .groupBy(left).agg(F.min("label").alias("_proposed")))
         hooked = labels.join(proposed, left, "left").select(
             left, F.least("label", F.coalesce("_proposed", "label")).alias("label"), F.col("label").alias("_prev"))
         roots = hooked.select(F.col(left).alias("_root"), F.col("label").alias("_root_label"))
@@ -48,6 +51,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
                        f"{work}/labels_{rounds}")
         changed = jumped.where(F.col("label") != F.col("_prev")).limit(1).count()
         labels = jumped.drop("_prev")
+        told = jumped.where(F.col("label") < F.col("_prev")).select(F.col("_prev").alias(left), "label")
         if not changed:
             break
     right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))

@@ -12,9 +12,12 @@ Steps:
    ``left_npi`` (unmatched providers), replacing earlier runs.
 4. Audit the staged datasets: none of the served ones may be empty.
 5. Publish ``nr_table``, ``pr_table`` (with ``geom``) and
-   ``taxonomy.bill_table``. Each is written to a new location and the catalog
-   entry is switched only after the write commits, so a failed run leaves the
-   previously published tables as they were.
+   ``taxonomy.bill_table``. All are written to new locations first and their
+   catalog entries are switched together, so a failed run leaves the previously
+   published tables as they were.
+
+The single steps are jobs of their own as well; each writes or publishes its
+rows once and returns them from there.
 """
 
 from __future__ import annotations
@@ -24,13 +27,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.plans.rate_quality import validate_items_df
+from ratelens.plans.rate_quality import quarantine_items, rate_document_validation_df, validate_items_df
+from ratelens.plans import rates
 from ratelens.plans.rates import (clean_billing_codes_df, clean_provider_directory_df, enrich_providers_df,
                                   flatten_rates_df, key_providers_df, listed_rates_df, network_rates_df,
                                   provider_refs_df, provider_table_with_geom_df, unmatched_providers_df)
-from ratelens.session import work_root
+from ratelens.session import new_work_dir, work_root
 from ratelens.sources.documents import document_tables, read_rate_documents
-from ratelens.sources.sinks import publish_table, write_parquet
+from ratelens.sources.sinks import publish_tables, stage, write_parquet
 from ratelens.sources.tables import read_csv_text, read_table
 
 
@@ -76,9 +80,8 @@ def run_rate_etl(spark: SparkSession, items: DataFrame, files: DataFrame, direct
     if empty:
         raise RuntimeError(f"refusing to publish empty outputs: {', '.join(empty)}")
 
-    publish_table(nr, names["nr_table"])
-    publish_table(provider_table_with_geom_df(pr), names["pr_table"])
-    publish_table(bill, names["bill_table"])
+    publish_tables({names["nr_table"]: nr, names["pr_table"]: provider_table_with_geom_df(pr),
+                    names["bill_table"]: bill})
     counts.update({"nr_table": counts["nr"], "pr_table": counts["pr"], "bill_table": bill_rows})
     return spark.createDataFrame(sorted(counts.items()), "output string, rows bigint")
 
@@ -109,3 +112,42 @@ def rate_etl_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_table(spark, data_dir, "rate_items"), read_table(spark, data_dir, "rate_files"),
         read_table(spark, data_dir, "provider_directory"), read_table(spark, data_dir, "billing_code_list"),
         out_dir, quarantine_dir=f"{out_dir}/quarantine")
+
+
+def publish_billing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned billing-code list as ``taxonomy.bill_table``."""
+    publish_tables({"taxonomy.bill_table": rates.clean_billing_codes(spark, data_dir)})
+    return spark.table("taxonomy.bill_table")
+
+
+def publish_provider_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish enriched providers with their point as ``pr_table``."""
+    publish_tables({"pr_table": rates.provider_table_with_geom(spark, data_dir)})
+    return spark.table("pr_table")
+
+
+def write_listed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the listed rates as the dataset ``nr``, which leaves out
+    ``taxonomy_list``, and return them with it."""
+    rows = stage(rates.listed_rates(spark, data_dir), new_work_dir(spark, "listed_rates"))
+    write_parquet(rows.drop("taxonomy_list"), new_work_dir(spark, "nr"))
+    return rows
+
+
+def write_enriched_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write provider references with directory details as the dataset ``pr``."""
+    return stage(rates.enrich_providers(spark, data_dir), new_work_dir(spark, "pr"))
+
+
+def write_unmatched_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write references whose NPI the directory lacks as the dataset ``left_npi``."""
+    return stage(rates.unmatched_providers(spark, data_dir), new_work_dir(spark, "left_npi"))
+
+
+def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set failing items aside with their reasons, write the others for the
+    load, and return the rules that each failing item breaks."""
+    items, files = read_table(spark, data_dir, "rate_items"), read_table(spark, data_dir, "rate_files")
+    passed = quarantine_items(items, files, new_work_dir(spark, "quarantined_items"))
+    write_parquet(passed, new_work_dir(spark, "valid_items"))
+    return rate_document_validation_df(items, files)

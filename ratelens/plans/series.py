@@ -202,8 +202,8 @@ def series_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longevity_report_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the longevity report as one CSV file with a header (decimals keep
-    two places) and return the report. Without ``out_path`` the file goes to
+    """Write the longevity report as CSV, in part files with a header each
+    (decimals keep two places), and return the report. Without ``out_path`` they go to
     a fresh folder under the session's work folder."""
     from ratelens.session import new_work_dir
     report = episode_longevity(spark, data_dir)

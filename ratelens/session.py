@@ -53,5 +53,7 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, never reused folder under ``work_root`` for one run."""
-    return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+    """A fresh, never reused folder for one run. All such folders of an
+    application lie in one, ``work_root``/scratch/<application id>, which may be
+    removed once the application has ended; lasting tables lie elsewhere."""
+    return f"{work_root(spark)}/scratch/{spark.sparkContext.applicationId}/{purpose}/{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -22,10 +23,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write a report as CSV with a header and no index column, quoting only
     fields that need it (a quote inside a field is doubled). Decimals keep
-    their scale (30.00 stays 30.00). A sorted report is written as part files
+    their scale (30.00 stays 30.00) and texts their leading and trailing blanks. A sorted report is written as part files
     whose name order is the report order, each with its header line."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("quoteAll", False).csv(path))
+     .option("quoteAll", False).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
@@ -37,29 +39,53 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def publish_table(df: DataFrame, name: str, location_root: str | None = None) -> str:
-    """Publish ``df`` as the catalog table ``name`` ('namespace.table').
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
 
-    The rows are first written to a new, never reused location; only when that
-    write has committed is the table created there or pointed there with
-    ``ALTER TABLE ... SET LOCATION`` (a catalog-only change). A failed run
-    therefore leaves the previously published table untouched, and readers
-    never see an empty or partial table. Returns the new location.
-    """
-    spark = df.sparkSession
-    namespace = name.split(".")[0] if "." in name else None
-    if namespace:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    root = (location_root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    location = f"{root}/_published/{name.replace('.', '/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(location)
+
+def _point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Create the catalog table at ``location``, or point it there."""
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION '{location}'")
-    return location
+
+
+def publish_tables(tables: dict[str, DataFrame], location_root: str | None = None) -> None:
+    """Publish all ``tables`` (by catalog name, 'namespace.table') or none.
+
+    The rows of every table are first written to new, never reused locations.
+    Only when all writes have committed are the catalog entries switched, which
+    moves no data. If a switch fails, the entries switched before it go back to
+    where they were, and the failure is raised.
+    """
+    if not tables:
+        return
+    spark = next(iter(tables.values())).sparkSession
+    root = (location_root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    new = {name: f"{root}/_published/{name.replace('.', '/')}/{uuid.uuid4().hex}" for name in tables}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(new[name])
+    for namespace in {name.split(".")[0] for name in tables if "." in name}:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    before = {name: _table_location(spark, name) for name in tables}
+    switched: list[str] = []
+    try:
+        for name, df in tables.items():
+            switched.append(name)
+            _point_table(spark, name, df.schema, new[name])
+    except Exception:
+        for name in reversed(switched):
+            if before[name]:
+                _point_table(spark, name, tables[name].schema, before[name])
+            else:  # the entry is new; its files stay where they are
+                spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        raise
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -154,28 +154,27 @@ def test_stream_ingest_resumes_after_restart_without_duplicates(spark, odd_dir):
     first, second = _split_items(spark, odd_dir, f"{work}/split")
     source = f"{work}/arriving"
     os.makedirs(source)
-    files_path = f"{odd_dir}/rate_files.parquet"
     for name in os.listdir(first):
         if name.endswith(".parquet"):
             os.link(f"{first}/{name}", f"{source}/a-{name}")
-    st.start_rate_items_ingest(spark, source, files_path, f"{work}/out", max_files_per_trigger=1).awaitTermination()
+    st.start_rate_items_ingest(spark, source, f"{work}/out", max_files_per_trigger=1).awaitTermination()
     for name in os.listdir(second):
         if name.endswith(".parquet"):
             os.link(f"{second}/{name}", f"{source}/b-{name}")
-    st.start_rate_items_ingest(spark, source, files_path, f"{work}/out", max_files_per_trigger=1).awaitTermination()
-    assert_same(st.ingested_rates(spark, f"{work}/out"), duck_connection(odd_dir), st.RATE_ITEMS_STREAM_INGEST_SQL)
+    st.start_rate_items_ingest(spark, source, f"{work}/out", max_files_per_trigger=1).awaitTermination()
+    files = read_table(spark, odd_dir, "rate_files")
+    assert_same(st.ingested_rates(spark, f"{work}/out", files), duck_connection(odd_dir), st.RATE_ITEMS_STREAM_INGEST_SQL)
 
 
 def test_replayed_micro_batch_replaces_its_output(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="replay-")
     items = read_table(spark, odd_dir, "rate_items")
-    files = read_table(spark, odd_dir, "rate_files")
     keys, out = f"{work}/keys", f"{work}/rates"
-    st.ingest_batch(items, 0, files, keys, out)
+    st.ingest_batch(items, 0, keys, out)
     once = rows_of(spark.read.parquet(out))
-    st.ingest_batch(items, 0, files, keys, out)
+    st.ingest_batch(items, 0, keys, out)
     assert rows_of(spark.read.parquet(out)) == once
-    st.ingest_batch(items, 1, files, keys, out)
+    st.ingest_batch(items, 1, keys, out)
     assert spark.read.parquet(out).where("batch = 1").count() == 0
 
 
