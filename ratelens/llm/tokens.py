@@ -2,17 +2,12 @@
 
 The vocabulary (a JSON file of a few MB) is read once by the session's own
 process and shipped to the tasks as a broadcast variable, so executors need no
-copy of the file. Splitting a text into words is most of a tokenizer's work;
-``TextEncoder`` therefore keeps the ids of the words it has met.
+copy of the file.
 """
 
 from __future__ import annotations
 
 import os
-import re
-
-#: White space directly before a blank: there a cut at the blank could change the ids.
-_BLANK_AFTER_SPACE = re.compile(r"\s ").search
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,16 +21,9 @@ def read_vocabulary(path: str) -> str:
 
 
 class TextEncoder:
-    """Encode texts to little-endian unsigned 32-bit ids.
-
-    A text is cut before each single blank. The vocabularies this is used with
-    (byte-level BPE and word BPE) never join characters across such a blank,
-    so the pieces' ids in a row are the text's ids. Texts with longer runs of
-    white space are cut at no place. At most ``max_words`` pieces are kept;
-    the store is emptied when it is full.
-    """
+    """Encode texts to little-endian unsigned 32-bit ids."""
 
-    def __init__(self, vocabulary: str, max_words: int = 200_000) -> None:
+    def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -43,30 +31,12 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._max_words = max_words
-        self._known: dict[str, bytes] = {}
-
-    def _encode_all(self, pieces: list[str]) -> list[bytes]:
-        import numpy as np
-
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text, 4 bytes each; none for null."""
+        import numpy as np
+
         if not text:
             return b""
-        if _BLANK_AFTER_SPACE(text):
-            return self._encode_all([text])[0]
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + word for word in rest]]
-        known = self._known
-        try:
-            return b"".join([known[piece] for piece in pieces])
-        except KeyError:
-            new = [piece for piece in dict.fromkeys(pieces) if piece not in known]
-        if len(known) + len(new) > self._max_words:
-            known.clear()
-            new = list(dict.fromkeys(pieces))
-        known.update(zip(new, self._encode_all(new)))
-        return b"".join([known[piece] for piece in pieces])
+        encoded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(encoded.ids, dtype="<u4").tobytes()

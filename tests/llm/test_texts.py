@@ -38,7 +38,7 @@ def odd_docs(spark):
 def test_encoder_equals_the_tokenizer(name):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *["".join(rng.choices("ab1 .,'\n\t s é", k=60)) for _ in range(300)]]
-    encoder = TextEncoder(read_vocabulary(tokenizer_path(name)), max_words=50)
+    encoder = TextEncoder(read_vocabulary(tokenizer_path(name)))
     for text in texts:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_ids(name, text)
 
