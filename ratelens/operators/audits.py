@@ -1,8 +1,9 @@
 """Data-quality audits: declared table constraints as violation rows.
 
-Parquet tables do not enforce keys, checks or widths, so each constraint is a
-filter that returns the rows breaking it, labelled with the rule. Every audit
-is a union of narrow filters plus, for keys, one aggregation and one join.
+Parquet tables do not enforce keys, checks or widths, so an audit returns the
+rows that break a constraint, labelled with the rule. All rules that a row can
+break by itself are checked in one pass over the table; only keys and
+references need further reads and a join.
 """
 
 from __future__ import annotations
@@ -13,20 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _label(df: DataFrame, rule: str | Column, cols: list[Column]) -> DataFrame:
-    rule_col = F.lit(rule) if isinstance(rule, str) else rule
-    return df.select(*cols, rule_col.alias("rule"))
+def failed_rules(rules: list[tuple[str, Column]]) -> Column:
+    """Array of the names of the rules whose predicate is true (null = pass)."""
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is null or shared with another row."""
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows that share their non-null key with another row."""
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(key))
-    return df.where(F.col(key).isNull()).unionByName(df.join(repeated, key, "left_semi"))
+    return df.join(repeated, key, "left_semi")
 
 
 def foreign_key_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
@@ -44,15 +45,12 @@ def audit_table(df: DataFrame, id_col: str, out_cols: list[Column], *,
                 foreign_keys: list[tuple[str, DataFrame, str]] = ()) -> DataFrame:
     """All violations of one table: 'primary_key', 'not_null:COL',
     'check:NAME' (null passes), 'foreign_key:COL' and 'width:COL'."""
-    frames = []
-    if primary_key:
-        frames.append(_label(primary_key_violations(df, id_col), "primary_key", out_cols))
-    for c in not_null:
-        frames.append(_label(df.where(F.col(c).isNull()), f"not_null:{c}", out_cols))
-    for name, ok in (checks or {}).items():
-        frames.append(_label(df.where(~F.coalesce(ok, F.lit(True))), f"check:{name}", out_cols))
-    for c, n in (widths or {}).items():
-        frames.append(_label(df.where(F.length(c) > n), f"width:{c}", out_cols))
-    for fk, parent, pk in foreign_keys:
-        frames.append(_label(foreign_key_violations(df, fk, parent, pk), f"foreign_key:{fk}", out_cols))
+    rules = [("primary_key", F.col(id_col).isNull())] if primary_key else []
+    rules += [(f"not_null:{c}", F.col(c).isNull()) for c in not_null]
+    rules += [(f"check:{name}", ~ok) for name, ok in (checks or {}).items()]
+    rules += [(f"width:{c}", F.length(c) > n) for c, n in (widths or {}).items()]
+    frames = [df.select(*out_cols, F.explode(failed_rules(rules)).alias("rule"))] if rules else []
+    joined = [("primary_key", repeated_keys(df, id_col))] if primary_key else []
+    joined += [(f"foreign_key:{fk}", foreign_key_violations(df, fk, parent, pk)) for fk, parent, pk in foreign_keys]
+    frames += [rows.select(*out_cols, F.lit(rule).alias("rule")) for rule, rows in joined]
     return union_all(frames)

@@ -19,6 +19,15 @@ PRICE_COLUMNS = ["billing_class", "billing_code_modifier", "negotiated_rate", "n
                  "service_code"]
 
 
+def priced_npis(items: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns, npi and tin (raw tin.value) of flattened rows,
+    without forming a row per price: ``prices`` says how many rows there are."""
+    entries = items.select(*keep, F.explode("negotiated_rates").alias("r")).select(
+        *keep, F.size("r.negotiated_prices").alias("prices"), F.col("r.provider_groups").alias("groups"))
+    groups = entries.where(F.col("prices") > 0).select(*keep, "prices", F.explode("groups").alias("g"))
+    return groups.select(*keep, F.explode("g.npi").alias("npi"), F.col("g.tin.value").alias("tin"), "prices")
+
+
 def flatten_items(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per item x rate entry x provider group x NPI x price.
 

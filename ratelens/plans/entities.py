@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.text import digits_to_long, strip_hyphens
 from ratelens.operators.components import bipartite_components
+from ratelens.operators.flatten import priced_npis
 from ratelens.plans.rates import readable_items
 from ratelens.sources.tables import read_table
 
@@ -26,15 +27,9 @@ def provider_edges_df(raw_directory: DataFrame, flat: DataFrame) -> DataFrame:
 
 
 def priced_provider_pairs_df(items: DataFrame) -> DataFrame:
-    """The (npi, tin) pairs of the flattened price rows without forming them:
-    a price row exists for every NPI of a group exactly when its rate entry
-    has at least one price, so groups are exploded only for entries with
-    prices, and the NPI x price fan-out is skipped."""
-    entries = items.select(F.explode("negotiated_rates").alias("r")).where(
-        F.size(F.col("r.negotiated_prices")) > 0)
-    groups = entries.select(F.explode("r.provider_groups").alias("g"))
-    return (groups.select(F.explode("g.npi").alias("npi"),
-                          digits_to_long(strip_hyphens(F.col("g.tin.value"))).alias("tin"))
+    """The (npi, tin) pairs of the flattened price rows, without the NPI x
+    price fan-out."""
+    return (priced_npis(items, []).select("npi", digits_to_long(strip_hyphens("tin")).alias("tin"))
             .where(F.col("npi").isNotNull() & F.col("tin").isNotNull()))
 
 
@@ -48,6 +43,13 @@ def provider_entity_components_df(edges: DataFrame) -> DataFrame:
                     F.coalesce("tins", F.lit(0)).cast("bigint").alias("tins")))
 
 
+def entity_sizes_df(components: DataFrame) -> DataFrame:
+    """How many organisations there are of each size in NPIs and TINs. An
+    organisation is counted at its smallest NPI, which names it."""
+    return (components.where(F.col("npi") == F.col("component_id")).groupBy("npis", "tins")
+            .agg(F.count(F.lit(1)).alias("components")))
+
+
 def provider_entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisations of NPIs linked through shared TINs."""
     directory = read_table(spark, data_dir, "provider_directory")
@@ -55,3 +57,9 @@ def provider_entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     items = readable_items(read_table(spark, data_dir, "rate_items"), read_table(spark, data_dir, "rate_files"))
     edges = listed.unionByName(priced_provider_pairs_df(items)).distinct()
     return provider_entity_components_df(edges)
+
+
+def provider_entity_components_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of organisation sizes: a wrong TIN that merges unrelated
+    organisations shows as an unusually large one."""
+    return entity_sizes_df(provider_entity_components(spark, data_dir))

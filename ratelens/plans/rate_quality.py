@@ -12,18 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, is_blank
+from ratelens.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, is_blank, pad_code
+from ratelens.operators.audits import failed_rules
 from ratelens.plans.rates import KEYED_SQL, READABLE_SUFFIX, key_providers
 from ratelens.sources.sinks import write_parquet
 from ratelens.sources.tables import read_table
 
 
-def _failed(rules: list[tuple[str, Column]]) -> Column:
-    """Array of the names of the rules whose predicate is true (null = pass)."""
-    return F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
-                    lambda x: x.isNotNull())
-
-
 def _groups() -> Column:
     return F.flatten(F.transform(F.coalesce(F.col("negotiated_rates"), F.array()),
                                  lambda r: F.coalesce(r["provider_groups"], F.array())))
@@ -52,7 +47,7 @@ def item_rules() -> list[tuple[str, Column]]:
 def validate_items_df(items: DataFrame, files: DataFrame) -> DataFrame:
     """Items with ``failed_rules``: the names of every rule they fail."""
     names = files.select("doc_id", F.col("file_name").alias("_file_name"))
-    return items.join(names, "doc_id", "left").withColumn("failed_rules", _failed(item_rules()))
+    return items.join(names, "doc_id", "left").withColumn("failed_rules", failed_rules(item_rules()))
 
 
 def rate_document_validation_df(items: DataFrame, files: DataFrame) -> DataFrame:
@@ -122,7 +117,7 @@ def provider_directory_audit_df(raw: DataFrame) -> DataFrame:
         ("no_taxonomy", F.size(F.filter(F.array(*[F.col(c) for c in slots]),
                                         lambda x: x.isNotNull() & (x != F.lit("")))) == 0),
     ]
-    per_row = raw.select("npi", "tin", F.explode(_failed(rules)).alias("rule"))
+    per_row = raw.select("npi", "tin", F.explode(failed_rules(rules)).alias("rule"))
     copies = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
               .select("npi", "tin", F.explode(F.array_repeat(F.lit("duplicate"), (F.col("_n") - 1).cast("int")))
                       .alias("rule")))
@@ -134,7 +129,8 @@ def provider_directory_audit_df(raw: DataFrame) -> DataFrame:
 
 def billing_code_audit_df(raw: DataFrame) -> DataFrame:
     """One row per code-list row and rule it fails: blank_code, long_code,
-    short_code, bad_list and repeated_code (same padded code in two or more rows)."""
+    short_code, bad_list and repeated_code (the code as loaded, padded or cut to 5
+    characters, is that of two or more rows; blank codes are never loaded)."""
     code, tax = F.col("billing_code"), F.col("taxonomy_list")
     inner = F.substring(tax, F.lit(2), F.length(tax) - 2)
     well_formed = (tax.startswith("{") & tax.endswith("}") & (F.length(tax) >= 2)
@@ -145,9 +141,9 @@ def billing_code_audit_df(raw: DataFrame) -> DataFrame:
         ("short_code", F.length(code).between(1, 4)),
         ("bad_list", tax.isNull() | ~F.coalesce(well_formed, F.lit(False))),
     ]
-    per_row = raw.select("billing_code", F.explode(_failed(rules)).alias("rule"))
-    padded = raw.withColumn("_padded", F.lpad(code, 5, "0"))
-    repeated = (padded.where(F.col("_padded").isNotNull()).groupBy("_padded")
+    per_row = raw.select("billing_code", F.explode(failed_rules(rules)).alias("rule"))
+    padded = raw.where(~is_blank(code)).withColumn("_padded", pad_code(code))
+    repeated = (padded.groupBy("_padded")
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_padded"))
     repeated_rows = padded.join(repeated, "_padded", "left_semi").select(
         "billing_code", F.lit("repeated_code").alias("rule"))
@@ -253,8 +249,9 @@ UNION ALL SELECT billing_code, 'bad_list' FROM billing_code_list
    AND len(list_filter(string_split(substr(taxonomy_list, 2, length(taxonomy_list) - 2), ','),
                        lambda p: trim(p) = '')) = 0)
 UNION ALL SELECT billing_code, 'repeated_code' FROM billing_code_list
- WHERE lpad(billing_code, 5, '0') IN (SELECT lpad(billing_code, 5, '0') FROM billing_code_list
-                                      WHERE billing_code IS NOT NULL GROUP BY 1 HAVING count(*) >= 2)
+ WHERE billing_code <> '' AND lpad(billing_code, 5, '0') IN (
+   SELECT lpad(billing_code, 5, '0') FROM billing_code_list WHERE billing_code <> ''
+   GROUP BY 1 HAVING count(*) >= 2)
 """
 
 PROVIDER_KEY_AUDIT_SQL = KEYED_SQL + """,

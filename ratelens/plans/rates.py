@@ -161,11 +161,14 @@ def enrich_providers_df(refs: DataFrame, directory: DataFrame) -> DataFrame:
 def specialty_matched_rates_df(listed: DataFrame, providers: DataFrame) -> DataFrame:
     """Listed rates joined to enriched providers on the 32-bit key, kept when
     the code's taxonomy list shares an element with the provider's taxonomy.
-    Every matching pair gives a row (quadratic per provider key, and the
-    unsplit list matches only single-code lists); prefer
+
+    A code's list holds one element, its unsplit text, so key and taxonomy are
+    joined on together and pairs that do not match are never formed. Every
+    matching pair still gives a row (quadratic per provider key); prefer
     :func:`specialty_matched_rates_distinct_df` on real volumes."""
-    return (listed.join(providers, "provider_group_id")
-            .where(F.arrays_overlap("taxonomy_list", "prv_taxonomy"))
+    held = providers.withColumn("_taxonomy", F.explode(F.array_distinct("prv_taxonomy")))
+    return (listed.withColumn("_taxonomy", F.get("taxonomy_list", F.lit(0)))
+            .join(held, ["provider_group_id", "_taxonomy"])
             .select(*NETWORK_COLUMNS, "taxonomy_list", "npi", "tin_type", "tin", *DIRECTORY_COLUMNS))
 
 

@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ratelens.plans import entities, rate_analytics as ra, rate_etl, rate_versions as rv, rates
+from ratelens.plans import entities, load_checks, rate_analytics as ra, rate_etl, rate_versions as rv, rates
 from ratelens.plans import specialty_inference as si
 from ratelens.sources.tables import read_table
 from ratelens.streaming import rate_items as st
@@ -258,3 +258,24 @@ def test_priced_pairs_equal_pairs_of_flat_rows(spark, odd_dir):
     slow = {tuple(r) for r in entities.provider_edges_df(empty_directory, rates.flatten_rates(spark, odd_dir))
             .select("npi", "tin").collect()}
     assert fast == slow and fast
+
+
+def test_specialty_prediction_holds_on_held_out_providers(spark, sf001):
+    rows = si.specialty_inference_accuracy(spark, sf001).collect()
+    assert len({r.taxonomy_code for r in rows}) == len(rows)
+    assert all(0 <= r.hits <= r.providers and r.accuracy == r.hits / r.providers for r in rows)
+    assert sum(r.hits for r in rows) >= 0.8 * sum(r.providers for r in rows)
+
+
+def test_organisations_are_counted_once_per_size(spark):
+    edges = spark.createDataFrame([(1, 10), (2, 10), (2, 11), (3, 12), (4, 13)], "npi bigint, tin bigint")
+    sizes = entities.entity_sizes_df(entities.provider_entity_components_df(edges))
+    assert {tuple(r) for r in sizes.collect()} == {(2, 2, 1), (1, 1, 2)}
+
+
+def test_outliers_and_clean_rates_make_up_all_rows(spark, sf001, tmp_path):
+    flat = rates.flatten_rates(spark, sf001)
+    outliers = load_checks.quarantine_outliers(flat, f"{tmp_path}/clean", f"{tmp_path}/outliers")
+    clean = spark.read.parquet(f"{tmp_path}/clean")
+    assert clean.columns == flat.columns
+    assert outliers.count() > 0 and clean.count() + outliers.count() == flat.count()
