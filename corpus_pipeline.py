@@ -31,17 +31,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by 80 % of their 5-word shingles, keep the one with the least id."""
-    groups = similar_documents.link_documents(docs, words=5, percent=80)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents linked by 80 % of their 5-word shingles, keep one.
+
+    Rows are told apart by their id and text together: repeated rows are
+    copies, other texts under the same id, or under none, are documents of
+    their own. Null texts and texts without words are kept once per id.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = similar_documents.link_documents(docs.select(row.alias("doc_id"), "text"), words=5, percent=80)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row"))
+    return (docs.withColumn("_row", row).join(copies, "_row", "left_anti")
+            .dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target."""
-    times = mixing.mix_sources(docs).where(F.col("repetitions") > 0).select("doc_id", "repetitions")
+    """Repeat or leave out documents so that each source meets its target.
+    Rows of a source that share an id are taken equally often."""
+    times = mixing.mix_sources(docs).where(F.col("repetitions") > 0).select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "repetitions").distinct()
+    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
     again = F.explode(F.sequence(F.lit(1), F.col("repetitions")))
-    return docs.join(times, "doc_id").select(*docs.columns, again.alias("_again")).drop("_again")
+    return taken.select(*docs.columns, again.alias("_again")).drop("_again")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
