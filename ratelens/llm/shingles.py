@@ -73,18 +73,25 @@ def equal_cells(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     hashes that a set has there. For similar sets x and y, the share of hashes
     that only one has is at most r = (100 - percent) / (100 + percent) of
     |x| + |y|. One half has no greater share than the whole, so one can go down
-    to a cell that has fewer than 1 / r hashes in both sets together, and not
+    to a cell that has at most 1 / r hashes in both sets together, and not
     one of them in only one set: the cells are equal. Both sets report that
     cell, because its sizes and its parent's are in the range tested here.
+
+    On the way down the share is either below r, and then stays below, or
+    exactly r in both halves. In the latter case one can always take the first
+    half, so parents of the least possible size count only where they are the
+    first cell of their set.
     """
-    largest = (99 + percent) // (2 * (100 - percent))
-    parent_least = -(-percent // (100 - percent))
+    largest = (100 + percent) // (2 * (100 - percent))
+    parent_least = percent // (100 - percent) + 1
+    first_least = -(-percent // (100 - percent))
     sizes = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     hashes = np.concatenate([*sets, np.zeros(0, np.uint64)])
-    keep = np.repeat(sizes >= parent_least, sizes)
+    keep = np.repeat(sizes >= first_least, sizes)
     owner, hashes = owner[keep], hashes[keep]
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    lowest = np.array([x[0] if len(x) else 0 for x in sets], np.uint64)
     for depth in range(1, 65):
         if not len(hashes):
             break
@@ -95,6 +102,7 @@ def equal_cells(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
         sums = np.add.reduceat(mixed(hashes), starts)
         owners.append(owner[starts[small]])
         keys.append(mixed(sums[small] + np.uint64(depth)))
-        keep = np.repeat(sizes >= parent_least, sizes)
+        first = hashes[starts] == lowest[owner[starts]]
+        keep = np.repeat((sizes >= parent_least) | first & (sizes >= first_least), sizes)
         owner, hashes = owner[keep], hashes[keep]
     return np.concatenate(owners), np.concatenate(keys)
