@@ -185,6 +185,38 @@ def test_licences_by_sentence_order(spark, odd_docs):
     assert licences.find_licences(odd_docs).count() == odd_docs.count()
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("This is release v. 2.0. Version: 2.0.", None),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License,\nv. 2.0. If a copy", "MPL-2.0"),
+    ("Released under the MIT License\nCopyright 2020 Foo", "MIT"),
+    ("# Copyright 2020 Foo\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n"
+     "# you may not use this file except in compliance with the License.\n", "Apache-2.0"),
+    ("/*\n * Copyright 2020 Foo\n *\n * " + "\n * ".join(
+        re.sub("(.{60}[^ ]*) ", r"\1\n * ", licences.SENTENCES[name]) + "." for name in ("mit-grant", "mit-notice")), "MIT"),
+    ("Distributed under the MIT license.", "MIT"),
+    ("This project is licensed under the MIT Licence - see the LICENSE file for details.", "MIT"),
+    ("// SPDX-License-Identifier: GPL-2.0\nint x;", "GPL-2.0-only"),
+    ("Licensed under GPLv3+\n", "GPL-3.0-or-later"),
+    ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+     "License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any "
+     "later version.", "GPL-2.0-or-later"),
+    ("  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 2.1, February 1999\n\n Copyright", "LGPL-2.1-only"),
+    ("Foo is available under the GNU Affero General Public License v3.0.", "AGPL-3.0-only"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("To the extent possible under law, Ann Lee has waived all copyright and related or neighboring rights to Foo.",
+     "CC0-1.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0\n"
+     "which is available at", "EPL-2.0"),
+    (". ".join(licences.SENTENCES[f"bsd-{x}"] for x in ("grant", "source", "binary")) + ".", "BSD-2-Clause"),
+    (":\n\n* ".join(licences.SENTENCES[f"bsd-{x}"] for x in ("grant", "source", "binary", "endorsing")).replace(
+        "of *", "of Foo Inc. nor the names of its contributors") + ".", "BSD-3-Clause"),
+])
+def test_licence_notices_as_they_are_written(spark, text, licence):
+    found = licences.find_licences(spark.createDataFrame([(1, text)], DOCS)).first()
+    assert (found.licence, found.licences) == (licence, [licence] if licence else [])
+
+
 def test_mix_meets_capped_targets(spark):
     rng = random.Random(8)
     sizes = {"a": 20, "b": 400, "c": 300, None: 500}
