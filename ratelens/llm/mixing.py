@@ -65,6 +65,54 @@ def source_targets(documents: DataFrame) -> DataFrame:
                           F.least(F.col("size") * F.lit(float(MAX_EPOCHS)), F.col("weight") * level).alias("target"))
 
 
+def last_pass(places: DataFrame, left: DataFrame) -> DataFrame:
+    """The places (``source``, ``_random``, ``size``) that the last pass takes,
+    given the words left to take (``_left``) per ``_source``.
+
+    Places are taken in order as long as they fit. Where one doesn't, all that
+    are larger than the words left then are out for good, and the others go on.
+    """
+    spark = places.sparkSession
+    source = F.col("source").eqNullSafe(F.col("_source"))
+    places = open_places = stage(places.where(F.col("size") > 0), new_work_dir(spark, "mixing"))
+    taken = places.limit(0).select("source", "_random")
+    while True:
+        fitting = open_places.join(F.broadcast(left), source).where(F.col("size") <= F.col("_left"))
+        # Words before a place in its source's random order: those of earlier ranges, then of its own range.
+        ranged = fitting.withColumn("_range", F.shiftright("_random", 64 - (RANGES.bit_length() - 1)))
+        sums = ranged.groupBy(F.col("source").alias("_of"), F.col("_range").alias("_own")).agg(F.sum("size").alias("_sum"))
+        earlier = F.coalesce(F.sum("_sum").over(Window.partitionBy("_of").orderBy("_own").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))
+        placed = ranged.join(F.broadcast(sums.withColumn("_earlier", earlier)),
+                             F.col("source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_own")))
+        # The order within a range matters only in the one range where the words run out.
+        until = F.col("_earlier") + F.col("_sum")
+        ends_here = (F.col("_earlier") < F.col("_left")) & (until > F.col("_left"))
+        within = F.sum("size").over(Window.partitionBy("source", "_range").orderBy("_random"))
+        columns = ["source", "_random", "size"]
+        decided = stage(
+            placed.where(~ends_here).select(*columns, (until <= F.col("_left")).alias("_again"))
+            .unionByName(placed.where(ends_here).select(
+                *columns, (F.col("_earlier") + within <= F.col("_left")).alias("_again"))),
+            new_work_dir(spark, "mixing"))
+        now = decided.where("_again")
+        if now.isEmpty():
+            break
+        taken = taken.unionByName(now.select("source", "_random"))
+        words = now.groupBy("source").agg(F.sum("size").alias("_words"))
+        left = stage(left.join(words, source, "left").select(
+            "_source", (F.col("_left") - F.coalesce("_words", F.lit(0))).alias("_left")), new_work_dir(spark, "mixing"))
+        open_places = decided.where(~F.col("_again"))
+
+    # One more place, the one whose size is nearest to the words still missing, ends each source's pass.
+    off = F.abs(F.col("size") - F.col("_left"))
+    done = taken.select(F.col("source").alias("_of"), F.col("_random").alias("_place"))
+    last = (places.join(F.broadcast(left), source).where(off < F.col("_left"))
+            .join(done, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_random") == F.col("_place")), "left_anti")
+            .groupBy("source").agg(F.min_by("_random", F.struct(off, "_random")).alias("_random")))
+    return taken.unionByName(last)
+
+
 def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """How often the mix takes each document of ``docs`` (doc_id, source,
     text; other columns are ignored).
@@ -82,40 +130,17 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
                               F.xxhash64(F.lit(seed), "doc_id").alias("_random")),
                   new_work_dir(spark, "mixing"))
     source = F.col("source").eqNullSafe(F.col("_source"))
-    targets = source_targets(sized).withColumnRenamed("source", "_source")
-
-    # Words taken before a document in its source's random order: those of earlier ranges, then of its own range.
-    ranged = sized.withColumn("_range", F.shiftright("_random", 64 - (RANGES.bit_length() - 1)))
-    sums = ranged.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
-    earlier = F.coalesce(F.sum("_sum").over(Window.partitionBy("source").orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     extra = F.when(F.col("source_size") > 0, F.col("target") % F.col("source_size")).otherwise(0.0)
-    ranges = (sums.withColumn("_earlier", earlier).join(targets, source)
-              .select("_source", F.col("_range").alias("_own"), "source_size", "target", "_earlier", "_sum",
-                      F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
-                      .otherwise(0).alias("_whole"), extra.alias("_extra")))
-    placed = ranged.join(ranges, source & (F.col("_range") == F.col("_own")))
-    # The order within a range matters only in the one range where the last pass ends.
-    until = F.col("_earlier") + F.col("_sum")
-    ends_here = (F.col("_earlier") < F.col("_extra")) & (until > F.col("_extra"))
-    within = F.sum("size").over(Window.partitionBy("source", "_range").orderBy("_random", "doc_id"))
-    columns = ["doc_id", "source", "size", "source_size", "target", "_whole", "_extra"]
-    chosen = stage(
-        placed.where(~ends_here).select(*columns, (until <= F.col("_extra")).alias("_again"))
-        .unionByName(placed.where(ends_here).select(
-            *columns, (F.col("_earlier") + within <= F.col("_extra")).alias("_again"))),
-        new_work_dir(spark, "mixing"))
-
-    # One more document, the one whose size is nearest to the words still missing, ends each source's last pass.
-    missing = chosen.groupBy(F.col("source").alias("_source")).agg(
-        (F.first("_extra") - F.sum(F.when(F.col("_again"), F.col("size")).otherwise(0))).alias("_missing"))
-    off = F.abs(F.col("size") - F.col("_missing"))
-    last = (chosen.where(~F.col("_again")).join(missing, source).where(off < F.col("_missing"))
-            .groupBy("_source").agg(F.min_by("doc_id", F.struct(off, F.xxhash64(F.lit(seed), "doc_id"))).alias("_last")))
-    again = F.col("_again") | F.col("_last").isNotNull()
-    return (chosen.join(last, source & (F.col("doc_id") == F.col("_last")), "left")
+    targets = stage(source_targets(sized).withColumnRenamed("source", "_source")
+                    .withColumns({"_whole": whole, "_left": extra}), new_work_dir(spark, "mixing"))
+    again = last_pass(sized.groupBy("source", "_random").agg(F.sum("size").alias("size")),
+                      targets.select("_source", "_left")).select(
+        F.col("source").alias("_of"), F.col("_random").alias("_place"), F.lit(1).alias("_again"))
+    return (sized.join(F.broadcast(targets), source)
+            .join(again, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_random") == F.col("_place")), "left")
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("_whole") + again.cast("int")).cast("int").alias("repetitions"))
+                    (F.col("_whole") + F.coalesce("_again", F.lit(0))).cast("int").alias("repetitions"))
             .withColumn("taken", F.col("size") * F.col("repetitions")))
 
 

@@ -244,6 +244,15 @@ def test_mix_meets_capped_targets(spark):
     assert {tuple(r) for r in mixing.mix_sources(docs.repartition(5)).collect()} == {tuple(r) for r in mixed}
 
 
+def test_last_pass_goes_on_after_a_long_document(spark):
+    # Source a has 10,000 words and gives 14,000: one pass and 4,000 more, which its long document can't fill.
+    rows = [(i, "a", "w " * (5000 if i == 0 else 10)) for i in range(501)] + [(1000 + i, "b", "w " * 10) for i in range(960)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    for seed in (1, 2):
+        words = mixing.mix_sources(docs, seed).groupBy("source").agg(F.sum("taken"), F.first("target")).collect()
+        assert all(abs(taken - target) <= 5 for _, taken, target in words)
+
+
 @pytest.mark.parametrize("apply", [
     lambda docs: packing.pack_texts(docs, tokenizer_path(packing.VOCABULARY), 1),
     similar_documents.link_documents, licences.find_licences, mixing.mix_sources])
