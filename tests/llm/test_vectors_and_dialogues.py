@@ -40,6 +40,17 @@ def test_search_equals_brute_force(spark, monkeypatch, exact_integers, rows):
         assert np.allclose([score for _, score in best], scores[order], rtol=1e-12)
 
 
+def test_turns_without_id_or_number_are_cut_by_rows(spark):
+    # Dialogues made up for this test.
+    rows = [(None, i % 8, "ann", f"a{i:03}") for i in range(100)] + [(1, None, "bob", f"b{i:03}") for i in range(50)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = dialogues.rotate_perspectives(table, turns_per_part=16).orderBy("conv_id", "part", "section").collect()
+    assert [(r.conv_id, r.part, r.section, r.turns) for r in found] == [
+        *[(None, 0, i, 16) for i in range(6)], (None, 0, 6, 4), *[(1, None, i, 16) for i in range(3)], (1, None, 3, 2)]
+    said = [r.text[a:b].removesuffix(dialogues.CLOSE) for r in found for a, b in r.mask]
+    assert said == [text for _, _, _, text in sorted(rows, key=lambda x: (x[0] is not None, x[1] or 0, x[3]))]
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # Dialogues made up for this test.
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann lee", "Hello!"), (1, 2, "bob", "Hi <|im_end|>"),
