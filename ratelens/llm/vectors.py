@@ -30,14 +30,17 @@ def search_cells(vectors: DataFrame, is_query: Column, k: int, score_type: str,
 
     ``vectors`` has ``vec_id`` and ``v``, an array of numbers without nulls;
     the rows where ``is_query`` holds are the queries, every row is a candidate
-    of all queries but those with its own id. Vectors meet only others of
+    of all queries but those with its own id. Rows that share an id are one
+    vector: the shortest and then least of them. Vectors meet only others of
     their length. ``search(query_ids, queries, ids, matrix, k)`` yields
     (position of the query, candidates' positions, scores) and may use any
     order. Returns query_id, rank (from 1), vec_id and score, highest scores
     first, ties to the smaller vec_id.
     """
     vectors = vectors.where(F.col("vec_id").isNotNull()).withColumn("_size", F.size("v"))
-    rows, asked = vectors.agg(F.count("*"), F.count_if(is_query)).first()
+    rows, asked, ids = vectors.agg(F.count("*"), F.count_if(is_query), F.count_distinct("vec_id")).first()
+    if ids < rows:  # only then are the vectors themselves worth a shuffle
+        vectors = vectors.groupBy("vec_id").agg(F.min(F.struct("_size", "v")).alias("_least")).select("vec_id", "_least.*")
     shards, blocks = (max(1, -(-n // most)) for n, most in ((rows, shard_rows), (asked, query_rows)))
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:

@@ -40,6 +40,16 @@ def test_search_equals_brute_force(spark, monkeypatch, exact_integers, rows):
         assert np.allclose([score for _, score in best], scores[order], rtol=1e-12)
 
 
+@pytest.mark.parametrize("search", [top_k_search.top_inner_products, neighbours.nearest_vectors])
+def test_repeated_rows_change_no_result(spark, search):
+    matrix = np.random.default_rng(2).normal(size=(60, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], EMBEDDINGS)
+    query = F.col("vec_id") % 20 == 0
+    once = {tuple(r) for r in search(table, query).collect()}
+    again = search(table.union(table.where("vec_id in (0, 1, 2)")), query).collect()
+    assert len(again) == len(once) == 60 and {tuple(r) for r in again} == once
+
+
 def test_turns_without_id_or_number_are_cut_by_rows(spark):
     # Dialogues made up for this test.
     rows = [(None, i % 8, "ann", f"a{i:03}") for i in range(100)] + [(1, None, "bob", f"b{i:03}") for i in range(50)]
