@@ -74,36 +74,54 @@ def fit_category(train: DataFrame, name: str, earlier: list[str]) -> list[Transf
     assembler = VectorAssembler(inputCols=["_words", *earlier], outputCol="_features")
     regression = LogisticRegression(
         featuresCol="_features", labelCol=label, rawPredictionCol="_raw", probabilityCol="_probability",
-        predictionCol="_prediction", maxIter=20, regParam=0.002, elasticNetParam=1.0)
+        predictionCol="_prediction", weightCol="_weight", maxIter=20, regParam=0.002, elasticNetParam=1.0)
     return [assembler, regression.fit(assembler.transform(train))]
 
 
+def sampled_labels(labels: DataFrame, categories: tuple[str, ...], most_texts: int) -> DataFrame:
+    """About ``most_texts`` rows of ``labels``, with the number of rows each
+    stands for as ``_weight``. Every combination of labels gets an equal share
+    of the rows; what rare ones leave goes to the others."""
+    counts = labels.groupBy(*categories).count().orderBy("count", *categories).collect()
+    share, weight, left = F.lit(0.0), F.lit(1.0), most_texts
+    for i, row in enumerate(counts):
+        own = min(row["count"], left // (len(counts) - i))
+        left -= own
+        same = F.lit(True)
+        for name in categories:
+            same = same & (F.col(name) == row[name])
+        share = F.when(same, own / row["count"]).otherwise(share)
+        weight = F.when(same, row["count"] / max(own, 1)).otherwise(weight)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    return labels.withColumn("_weight", weight).where(place < share)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES,
-                   most_texts: int = 20_000, least_share: float = 0.002) -> ToxicityChain:
+                   most_texts: int = 20_000, least_texts: int = 2) -> ToxicityChain:
     """Fit the chain on ``docs`` (doc_id, text) with ``labels`` (doc_id and one
     0/1 column per category).
 
     Of more than ``most_texts`` labelled documents about that many are used,
     chosen by a hash of their id; so the labels in use are few enough to be
-    sent to every task, and texts need no shuffle. Rows with a null id, text or
-    label are left out, as are words found in fewer than two texts or
-    ``least_share`` of them. Without any row, every category has probability 0.
+    sent to every task, and texts need no shuffle. Rare labels are chosen more
+    often and weigh less, so rare toxic texts are learned from and
+    probabilities stay those of all texts. Rows with a null id, text or label
+    are left out, as are words found in fewer than ``least_texts`` texts.
+    Without any row, every category has probability 0.
     """
     work = new_work_dir(docs.sparkSession, "toxicity")
     labels = labels.select("doc_id", *categories).dropna()
-    marked = labels.count()
-    if marked > most_texts:
-        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * most_texts // marked)
+    labels = sampled_labels(labels, categories, most_texts)
     labelled = stage(docs.select("doc_id", "text").dropna().join(F.broadcast(labels), "doc_id"), f"{work}/texts")
     texts = labelled.count()
     if not texts:
         return ToxicityChain(None, {name: 0.0 for name in categories})
     fold = F.pmod(F.xxhash64(F.lit("fold"), "text"), F.lit(FOLDS))
-    sample = labelled.select(F.col("text").alias("_text"), fold.alias("_fold"),
+    sample = labelled.select(F.col("text").alias("_text"), fold.alias("_fold"), "_weight",
                              *[F.col(name).cast("double").alias(f"_is_{name}") for name in categories])
     tokenizer = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+")
-    counter = CountVectorizer(inputCol="_tokens", outputCol="_words", binary=True, vocabSize=1 << 16,
-                              minDF=max(min(2.0, texts), float(int(least_share * texts))))
+    counter = CountVectorizer(inputCol="_tokens", outputCol="_words", binary=True, vocabSize=1 << 18,
+                              minDF=float(min(least_texts, texts)))
     words = PipelineModel([tokenizer, counter.fit(tokenizer.transform(sample))])
     train = stage(words.transform(sample).drop("_text", "_tokens"), f"{work}/words")
 

@@ -170,6 +170,18 @@ def test_toxic_texts_are_found(spark, odd_docs):
     assert {(row.poor, row.toxic) for row in unlabelled.collect()} == {(0.0, 0.0)}
 
 
+def test_rare_toxic_words_are_learned(spark):
+    # Words made up for this test: ten insults, each in 5 of 6,000 texts.
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["tree", "house", "river", "road", "cloud", "stone"], k=8))
+             + (f" insult{'abcdefghij'[i // 120 % 10]}" if i % 120 == 0 else ""), int(i % 120 == 0)) for i in range(6000)]
+    data = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    chain = toxicity.learn_toxicity(data.select("doc_id", "text"), data.select("doc_id", "toxic"), ("toxic",), most_texts=5000)
+    new = spark.createDataFrame([(i, f"tree road insult{x}") for i, x in enumerate("abcdefghij")] + [(10, "tree road")], DOCS)
+    found = {r.doc_id: r.toxic for r in chain.predict(new).collect()}
+    assert all(found[i] > toxicity.TOXIC_FROM for i in range(10)) and found[10] < 0.1
+
+
 def test_licences_by_sentence_order(spark, odd_docs):
     mit = [licences.SENTENCES[name] for name in ("mit-grant", "mit-notice")]
     texts = {
