@@ -146,18 +146,22 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     return rank_within(df, keys, order, name).where(F.col(name) <= k)
 
 
-def assign_ids(df: DataFrame, order_col: str, name: str = "new_id") -> DataFrame:
-    """Number rows 1..n by ``order_col`` ascending (unique values), without a
-    single global window. Rows are range-partitioned and sorted on the order
-    column; ``monotonically_increasing_id`` then encodes (partition, position),
-    and each partition's offset is the total size of the partitions before it,
-    taken from a table with one row per partition (broadcast, bounded by the
-    partition count)."""
-    ranged = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+def assign_ids(df: DataFrame, order: str | list[str], name: str = "new_id") -> DataFrame:
+    """Number rows 1..n by the ``order`` columns ascending (nulls first; unique
+    together), without a single global window.
+
+    Rows are range-partitioned, sorted and staged once with their partition and
+    their place in it. Each partition's offset is the total size of those
+    before it, from a table with one row per partition (broadcast, bounded by
+    the partition count). Sizes and rows come from the same staged files: cut
+    points of a second range shuffle could differ.
+    """
+    order = [order] if isinstance(order, str) else order
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    located = ranged.select(
+    located = stage(ranged.select(
         *df.columns, F.shiftright("_mid", 33).alias("_part"),
-        (F.col("_mid").bitwiseAND((1 << 33) - 1) + 1).alias("_local"))
+        (F.col("_mid").bitwiseAND((1 << 33) - 1) + 1).alias("_local")), new_work_dir(df.sparkSession, "numbered_rows"))
     sizes = located.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -98,6 +98,14 @@ def test_bucketed_running_sum_matches_window(spark):
     assert got == want
 
 
+def test_assign_ids_keeps_every_row_of_a_wide_table(spark):
+    n = 2_000_000
+    df = spark.range(n).select((F.col("id") * 7919 % n).alias("k"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("text"))
+    found = ranking.assign_ids(df, "k").agg(
+        F.count("*"), F.count_distinct("new_id"), F.count_if(F.col("new_id") == F.col("k") + 1), F.max("new_id")).first()
+    assert tuple(found) == (n, n, n, n)
+
+
 def test_duplicate_contents_keep_null_array_elements(spark):
     from ratelens.plans.rate_quality import duplicate_rate_items_df
     # made-up items: copies of (1, 0) differ only by a null element's position
