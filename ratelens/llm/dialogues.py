@@ -14,9 +14,8 @@ A text looks like this, for the perspective of ``ann``::
     <|im_start|>assistant
     Hi, Bob.<|im_end|>
 
-A very long dialogue is cut into parts of consecutive turns, and a part with
-many turns of the same or no number into sections, so that no task has to hold
-a whole one.
+A dialogue is cut after every 256 turns, so that no task has to hold a whole
+one however long it is.
 """
 
 from __future__ import annotations
@@ -61,37 +60,29 @@ def render(turns: Column, speaker: Column) -> Column:
     return F.aggregate(turns, empty, add)
 
 
-def in_sections(said: DataFrame, most: int) -> DataFrame:
-    """Add ``section`` to turns (``_dialogue``, ``part``, ``_turn``): 0 in parts
-    of up to ``most`` rows; longer ones lose repeated rows and are cut after
-    every ``most`` turns."""
-    work = new_work_dir(said.sparkSession, "dialogues")
-    same = F.col("_dialogue").eqNullSafe(F.col("_of")) & F.col("part").eqNullSafe(F.col("_at"))
-    keys = [F.col("_dialogue").alias("_of"), F.col("part").alias("_at")]
-    long = stage(said.groupBy(*keys).count().where(F.col("count") > most).drop("count"), f"{work}/long")
-    short = said.join(long, same, "left_anti").withColumn("section", F.lit(0).cast("bigint"))
-    if long.isEmpty():
-        return short
-    turns = said.join(long, same, "left_semi").distinct().withColumn("_order", F.struct("_dialogue", "part", "_turn"))
-    numbered = stage(assign_ids(turns, "_order", "_row").drop("_order"), f"{work}/numbered")
-    first = stage(numbered.groupBy(*keys).agg(F.min("_row").alias("_first")), f"{work}/first")
-    return short.unionByName(numbered.join(first, same).select(
-        "_dialogue", "part", "_turn", F.floor((F.col("_row") - F.col("_first")) / most).alias("section")))
+def in_parts(turns: DataFrame, dialogue: str, turns_per_part: int) -> DataFrame:
+    """Add ``part`` to distinct turns: 0 for the first ``turns_per_part`` of
+    their dialogue, in the order of their columns, then 1, and so on. All turns
+    are numbered together and each dialogue's count starts at its first one."""
+    work = new_work_dir(turns.sparkSession, "dialogues")
+    numbered = stage(assign_ids(turns, turns.columns, "_row"), f"{work}/numbered")
+    first = numbered.groupBy(F.col(dialogue).alias("_of")).agg(F.min("_row").alias("_first"))
+    part = F.floor((F.col("_row") - F.col("_first")) / turns_per_part)
+    return numbered.join(first, F.col(dialogue).eqNullSafe(F.col("_of"))).select(*turns.columns, part.alias("part"))
 
 
 def rotate_perspectives(turns: DataFrame, dialogue: str = "conv_id", order: str = "turn", speaker: str = "role",
                         text: str = "text", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row per dialogue, part, section and participant.
+    """One row per dialogue, part and participant.
 
-    Returns the dialogue's id, ``part`` (turns numbered 0 to 255 are part 0,
-    and so on), ``section`` (from 0; a part has more than one only if it has
-    more than ``turns_per_part`` turns), ``perspective`` (the participant who is
-    the assistant), ``turns`` in the section, ``text`` and ``mask`` (spans of
+    Returns the dialogue's id, ``part`` (its first 256 turns are part 0, the
+    next 256 part 1, and so on), ``perspective`` (the participant who is the
+    assistant), ``turns`` in the part, ``text`` and ``mask`` (spans of
     characters to learn).
 
     * Rows equal in dialogue, number, speaker and text are one turn. Turns that
       share a number are ordered by speaker and text; turns without a number
-      come last, in a part of their own (null).
+      come last.
     * A null speaker is called ``unknown`` and is never the assistant; a null
       text is empty. White space in names becomes ``_``.
     * Turns without a dialogue id form one dialogue whose id is null.
@@ -99,16 +90,16 @@ def rotate_perspectives(turns: DataFrame, dialogue: str = "conv_id", order: str
       empty table. Other columns are ignored.
     """
     name = F.regexp_replace(F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN)), r"\s+", "_")
-    said = turns.select(F.col(dialogue).alias("_dialogue"), F.floor(F.col(order) / turns_per_part).alias("part"),
-                        F.struct(F.col(order).alias("number"), name.alias("speaker"),
-                                 _plain(F.col(text)).alias("content")).alias("_turn"))
-    # Sets drop repeated rows before the shuffle, so a dialogue delivered many times stays small.
-    parts = in_sections(said, turns_per_part).groupBy("_dialogue", "part", "section").agg(F.array_sort(F.collect_set("_turn")).alias("_turns"))
-    people = said.select(F.col("_dialogue").alias("_of"), F.col("_turn.speaker").alias("perspective")).where(
+    said = turns.select(F.col(dialogue).alias("_dialogue"), F.col(order).isNull().alias("late"),
+                        F.col(order).alias("number"), name.alias("speaker"), _plain(F.col(text)).alias("content"))
+    said = in_parts(said.distinct(), "_dialogue", turns_per_part)
+    turn = F.struct("late", "number", "speaker", "content")
+    parts = said.groupBy("_dialogue", "part").agg(F.array_sort(F.collect_list(turn)).alias("_turns"))
+    people = said.select(F.col("_dialogue").alias("_of"), F.col("speaker").alias("perspective")).where(
         ~F.col("perspective").isin(SYSTEM, UNKNOWN)).distinct()
     return (parts.join(people, F.col("_dialogue").eqNullSafe(F.col("_of")))
             .withColumn("_text", render(F.col("_turns"), F.col("perspective")))
-            .select(F.col("_dialogue").alias(dialogue), "part", "section", "perspective", F.size("_turns").alias("turns"),
+            .select(F.col("_dialogue").alias(dialogue), "part", "perspective", F.size("_turns").alias("turns"),
                     "_text.text", "_text.mask"))
 
 

@@ -14,10 +14,10 @@ whatever the corpus. Every word of every text is scored.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import regex
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 LONGEST_PIECE = 4
 #: A text's evidence counts as that of so many words at most, so that scores of long texts stay below 1.
 EVIDENCE_WORDS = 8
-_WORDS = re.compile(r"[^\W\d_]+").findall
+_WORDS = regex.compile(r"\p{L}+").findall
 
 
 def lowered_words(text: Column) -> Column:

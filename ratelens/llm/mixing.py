@@ -77,13 +77,13 @@ def last_pass(places: DataFrame, left: DataFrame) -> DataFrame:
     places = open_places = stage(places.where(F.col("size") > 0), new_work_dir(spark, "mixing"))
     taken = places.limit(0).select("source", "_random")
     while True:
-        fitting = open_places.join(F.broadcast(left), source).where(F.col("size") <= F.col("_left"))
+        fitting = open_places.join(left, source).where(F.col("size") <= F.col("_left"))
         # Words before a place in its source's random order: those of earlier ranges, then of its own range.
         ranged = fitting.withColumn("_range", F.shiftright("_random", 64 - (RANGES.bit_length() - 1)))
         sums = ranged.groupBy(F.col("source").alias("_of"), F.col("_range").alias("_own")).agg(F.sum("size").alias("_sum"))
         earlier = F.coalesce(F.sum("_sum").over(Window.partitionBy("_of").orderBy("_own").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))
-        placed = ranged.join(F.broadcast(sums.withColumn("_earlier", earlier)),
+        placed = ranged.join(sums.withColumn("_earlier", earlier),
                              F.col("source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_own")))
         # The order within a range matters only in the one range where the words run out.
         until = F.col("_earlier") + F.col("_sum")
@@ -107,7 +107,7 @@ def last_pass(places: DataFrame, left: DataFrame) -> DataFrame:
     # One more place, the one whose size is nearest to the words still missing, ends each source's pass.
     off = F.abs(F.col("size") - F.col("_left"))
     done = taken.select(F.col("source").alias("_of"), F.col("_random").alias("_place"))
-    last = (places.join(F.broadcast(left), source).where(off < F.col("_left"))
+    last = (places.join(left, source).where(off < F.col("_left"))
             .join(done, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_random") == F.col("_place")), "left_anti")
             .groupBy("source").agg(F.min_by("_random", F.struct(off, "_random")).alias("_random")))
     return taken.unionByName(last)
@@ -137,7 +137,7 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
     again = last_pass(sized.groupBy("source", "_random").agg(F.sum("size").alias("size")),
                       targets.select("_source", "_left")).select(
         F.col("source").alias("_of"), F.col("_random").alias("_place"), F.lit(1).alias("_again"))
-    return (sized.join(F.broadcast(targets), source)
+    return (sized.join(targets, source)
             .join(again, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_random") == F.col("_place")), "left")
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("_whole") + F.coalesce("_again", F.lit(0))).cast("int").alias("repetitions"))

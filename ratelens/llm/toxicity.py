@@ -6,16 +6,18 @@ categories, so that what was found before helps with what comes next. In
 training, those earlier probabilities are out-of-fold: they come from models
 that did not see the text, as will be the case for new texts.
 
-Tokenising, fitting and predicting are Spark ML jobs over the executors.
+Spark turns texts into hash values of their words. A model is fitted in one
+task, which is enough for the bounded sample it learns from; the models of a
+category and its folds are fitted side by side. Every text is predicted.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.session import new_work_dir
@@ -27,14 +29,113 @@ CATEGORIES = ("poor", "toxic")
 FOLDS = 3
 #: A text counts as toxic if it is more likely so than not.
 TOXIC_FROM = 0.5
+#: Texts that a learning step looks at, and how often it looks at each text.
+STEP_TEXTS, PASSES = 256, 12
+#: Step size and the evidence that a word needs before it counts.
+RATE, THRESHOLD = 0.3, 1.0
+
+
+def word_hashes(text: Column, features: int) -> Column:
+    """The different runs of letters of a text, in lower case, each as one of
+    ``features`` numbers; none for a null text."""
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda word: word != "")
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(features)).cast("int")))
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row's values, given where rows start and end."""
+    sums = np.concatenate([[0.0], np.cumsum(values)])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
+def probabilities(weights: np.ndarray, words: np.ndarray, offsets: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Of each row, given its words' hashes and earlier probabilities. The last
+    weights are those of the earlier categories and of a constant."""
+    rest = weights[len(weights) - earlier.shape[1] - 1:]
+    margin = row_sums(weights[words], offsets) + earlier @ rest[:-1] + rest[-1]
+    with np.errstate(over="ignore"):  # a very unlikely category has probability 0
+        return 1 / (1 + np.exp(-margin))
+
+
+def fitted_weights(words: np.ndarray, offsets: np.ndarray, earlier: np.ndarray, label: np.ndarray,
+                   importance: np.ndarray, features: int) -> np.ndarray:
+    """Logistic regression by follow-the-regularised-leader steps: every weight
+    has a step size of its own, so rare words are learned as well as frequent
+    ones, and stays 0 until there is enough evidence."""
+    size = features + earlier.shape[1] + 1
+    weights, leader, seen = np.zeros(size), np.zeros(size), np.zeros(size)
+    order = np.random.default_rng(0)
+    for _ in range(PASSES):
+        rows = order.permutation(len(label))
+        for at in range(0, len(rows), STEP_TEXTS):
+            some = rows[at:at + STEP_TEXTS]
+            lengths = offsets[some + 1] - offsets[some]
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            own = words[np.arange(ends[-1]) + np.repeat(offsets[some] - ends[:-1], lengths)]
+            off = (probabilities(weights, own, ends, earlier[some]) - label[some]) * importance[some]
+            gradient = np.bincount(own, np.repeat(off, lengths), size)
+            gradient[features:] = [*(off @ earlier[some]), off.sum()]
+            touched = np.flatnonzero(gradient)
+            g, n = gradient[touched], seen[touched]
+            seen[touched] = n + g * g
+            leader[touched] += g - (np.sqrt(n + g * g) - np.sqrt(n)) / RATE * weights[touched]
+            z = leader[touched]
+            needed = np.where(touched < features, THRESHOLD, 0)
+            weights[touched] = -np.sign(z) * np.maximum(np.abs(z) - needed, 0) * RATE / (1 + np.sqrt(seen[touched]))
+    return weights
+
+
+def columns_of(table: pa.Table | pa.RecordBatch, earlier: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, row offsets and earlier probabilities of rows in Arrow form."""
+    lists = table.column("_words")
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    known = [table.column(name).to_numpy() if isinstance(table, pa.Table) else
+             table.column(name).to_numpy(zero_copy_only=False) for name in earlier]
+    return lists.flatten().to_numpy(), offsets, np.stack(known, 1) if known else np.zeros((len(lists), 0))
+
+
+def fit_category(train: DataFrame, name: str, earlier: list[str], features: int, folds: list[int]) -> dict[int, np.ndarray]:
+    """Weights for the 0/1 column ``_is_<name>``, one model per fold that was
+    learned without it (-1 leaves out nothing)."""
+    def fit(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("_place")  # the same result whatever order the rows arrive in
+        label, importance = rows.column(f"_is_{name}").to_numpy(), rows.column("_weight").to_numpy()
+        weights = fitted_weights(*columns_of(rows, earlier), label, importance, features)
+        return pa.table({"without": [key[0].as_py()], "weights": [weights.astype("<f4").tobytes()]})
+
+    without = F.explode(F.array(*map(F.lit, folds)))
+    found = (train.select("*", without.alias("_without")).where(F.col("_without") != F.col("_fold"))
+             .groupBy("_without").applyInArrow(fit, "without bigint, weights binary").collect())
+    return {row["without"]: np.frombuffer(row["weights"], "<f4").astype(float) for row in found}
+
+
+def with_probability(df: DataFrame, name: str, models: dict[int, np.ndarray], earlier: list[str]) -> DataFrame:
+    """Add the probability of one category, by the model learned without the
+    row's ``_fold`` (-1 if there is no such column)."""
+    shared = df.sparkSession.sparkContext.broadcast(models)
+    df = df if "_fold" in df.columns else df.withColumn("_fold", F.lit(-1))
+    columns = ["_words", "_fold", *earlier]
+
+    @F.arrow_udf("double")
+    def probability(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            batch = pa.RecordBatch.from_arrays(list(arrays), names=columns)
+            own = columns_of(batch, earlier)
+            folds, found = batch.column("_fold").to_numpy(), np.zeros(len(batch))
+            for fold, weights in shared.value.items():
+                found = np.where(folds == fold, probabilities(weights, *own), found)
+            yield pa.array(found)
+
+    return df.withColumn(name, probability(*columns))
 
 
 class ToxicityChain:
-    """Fitted word counts and one model per category, in chain order."""
+    """One model per category, in chain order, over ``features`` hash values."""
 
-    def __init__(self, words: PipelineModel | None, models: dict[str, list[Transformer] | float]) -> None:
-        self.words = words
+    def __init__(self, models: dict[str, np.ndarray], features: int) -> None:
         self.models = models
+        self.features = features
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add the probability of each category to ``docs`` by its ``text``,
@@ -46,38 +147,12 @@ class ToxicityChain:
         """
         own = [c for c in docs.columns if c not in self.models]
         # Columns of the models live beside the caller's, packed into one, so that no names clash.
-        work = docs.select(F.struct(*own).alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
-        work = self.words.transform(work) if self.words else work
-        for name, model in self.models.items():
-            work = with_probability(work, name, model)
+        work = docs.select(F.struct(*own).alias("_row"), word_hashes(F.col("text"), self.features).alias("_words"))
+        for i, (name, weights) in enumerate(self.models.items()):
+            work = with_probability(work, name, {-1: weights}, list(self.models)[:i])
         return work.select("_row.*", *self.models)
 
 
-def with_probability(df: DataFrame, name: str, model: list[Transformer] | float) -> DataFrame:
-    """Add the probability of one category; a plain number stands for a
-    category of which only one value was seen."""
-    if isinstance(model, float):
-        return df.withColumn(name, F.lit(model))
-    assembler, regression = model
-    return (regression.transform(assembler.transform(df))
-            .withColumn(name, vector_to_array("_probability")[1])
-            .drop("_features", "_raw", "_probability", "_prediction"))
-
-
-def fit_category(train: DataFrame, name: str, earlier: list[str]) -> list[Transformer] | float:
-    """A model of the 0/1 column ``_is_<name>`` from the words and the earlier
-    categories' probabilities, which are columns of ``train``."""
-    label = f"_is_{name}"
-    least, most = train.agg(F.min(label), F.max(label)).first()
-    if least == most:
-        return float(least or 0)
-    assembler = VectorAssembler(inputCols=["_words", *earlier], outputCol="_features")
-    regression = LogisticRegression(
-        featuresCol="_features", labelCol=label, rawPredictionCol="_raw", probabilityCol="_probability",
-        predictionCol="_prediction", weightCol="_weight", maxIter=20, regParam=0.002, elasticNetParam=1.0)
-    return [assembler, regression.fit(assembler.transform(train))]
-
-
 def sampled_labels(labels: DataFrame, categories: tuple[str, ...], most_texts: int) -> DataFrame:
     """About ``most_texts`` rows of ``labels``, with the number of rows each
     stands for as ``_weight``. Every combination of labels gets an equal share
@@ -97,7 +172,7 @@ def sampled_labels(labels: DataFrame, categories: tuple[str, ...], most_texts: i
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES,
-                   most_texts: int = 20_000, least_texts: int = 2) -> ToxicityChain:
+                   most_texts: int = 20_000, features: int = 1 << 18) -> ToxicityChain:
     """Fit the chain on ``docs`` (doc_id, text) with ``labels`` (doc_id and one
     0/1 column per category).
 
@@ -105,39 +180,35 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
     chosen by a hash of their id; so the labels in use are few enough to be
     sent to every task, and texts need no shuffle. Rare labels are chosen more
     often and weigh less, so rare toxic texts are learned from and
-    probabilities stay those of all texts. Rows with a null id, text or label
-    are left out, as are words found in fewer than ``least_texts`` texts.
-    Without any row, every category has probability 0.
+    probabilities stay those of all texts. Every word counts, as one of
+    ``features`` hash values, so no list of words has to be kept anywhere. Rows
+    with a null id, text or label are left out. Without any row, every category
+    has probability 0.
     """
     work = new_work_dir(docs.sparkSession, "toxicity")
     labels = labels.select("doc_id", *categories).dropna()
     labels = sampled_labels(labels, categories, most_texts)
-    labelled = stage(docs.select("doc_id", "text").dropna().join(F.broadcast(labels), "doc_id"), f"{work}/texts")
-    texts = labelled.count()
-    if not texts:
-        return ToxicityChain(None, {name: 0.0 for name in categories})
-    fold = F.pmod(F.xxhash64(F.lit("fold"), "text"), F.lit(FOLDS))
-    sample = labelled.select(F.col("text").alias("_text"), fold.alias("_fold"), "_weight",
-                             *[F.col(name).cast("double").alias(f"_is_{name}") for name in categories])
-    tokenizer = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+")
-    counter = CountVectorizer(inputCol="_tokens", outputCol="_words", binary=True, vocabSize=1 << 18,
-                              minDF=float(min(least_texts, texts)))
-    words = PipelineModel([tokenizer, counter.fit(tokenizer.transform(sample))])
-    train = stage(words.transform(sample).drop("_text", "_tokens"), f"{work}/words")
-
-    models: dict[str, list[Transformer] | float] = {}
+    place = F.xxhash64(F.lit("fold"), "text")
+    train = stage(docs.select("doc_id", "text").dropna().join(F.broadcast(labels), "doc_id").select(
+        word_hashes(F.col("text"), features).alias("_words"), place.alias("_place"),
+        F.pmod(place, F.lit(FOLDS)).cast("int").alias("_fold"), "_weight",
+        *[F.col(name).cast("double").alias(f"_is_{name}") for name in categories]), f"{work}/words")
+    never = np.zeros(features + len(categories) + 1)
+    never[-1] = -np.inf
+
+    models: dict[str, np.ndarray] = {}
     for name in categories:
         earlier = list(models)
-        models[name] = fit_category(train, name, earlier)
-        if name != categories[-1]:  # out-of-fold probabilities for the models to come
-            folds = [with_probability(train.where(F.col("_fold") == fold), name,
-                                      fit_category(train.where(F.col("_fold") != fold), name, earlier))
-                     for fold in range(FOLDS)]
-            parts = folds[0]
-            for fold in folds[1:]:
-                parts = parts.unionByName(fold)
-            train = stage(parts, f"{work}/{name}")
-    return ToxicityChain(words, models)
+        folds = list(range(FOLDS)) if name != categories[-1] else []
+        found = fit_category(train, name, earlier, features, [-1, *folds])
+        if not found:
+            return ToxicityChain({category: never for category in categories}, features)
+        models[name] = found.pop(-1)
+        if folds:  # out-of-fold probabilities for the models to come
+            # A fold that holds every text leaves none to learn from; its texts then get the model of all.
+            unseen = {fold: found.get(fold, models[name]) for fold in folds}
+            train = stage(with_probability(train, name, unseen, earlier), f"{work}/{name}")
+    return ToxicityChain(models, features)
 
 
 def category_labels(labels: DataFrame) -> DataFrame:

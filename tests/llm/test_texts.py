@@ -48,11 +48,16 @@ def test_packing_loses_no_id_and_pads_little(spark, odd_docs):
     more = spark.createDataFrame([(i, "w " * rng.randint(0, 300)) for i in range(100, 400)], DOCS)
     docs = odd_docs.select("doc_id", "text").union(more)
     pieces = packing.pack_texts(docs, tokenizer_path(packing.VOCABULARY), 1, capacity=256, with_ids=True).collect()
-    whole, windows = Counter(), {}
+    whole, windows, texts = Counter(), {}, {}
+    for row in docs.collect():
+        texts.setdefault(row.doc_id, set()).add(row.text)
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(piece.ids) and piece.length == len(piece.ids) // 4 > 0
         windows.setdefault(piece.sequence_id, []).append((piece.offset, piece.length, piece.sequence_length))
         whole[piece.doc_id] += piece.length
+        # A piece holds its document's ids from ``start`` on.
+        own = [[*plain_ids(packing.VOCABULARY, text), 1] for text in texts[piece.doc_id]]
+        assert np.frombuffer(piece.ids, "<u4").tolist() in [ids[piece.start:piece.start + piece.length] for ids in own]
     for parts in windows.values():
         end = 0
         for offset, length, _ in sorted(parts):
@@ -146,7 +151,7 @@ def test_language_of_unseen_texts(spark, odd_docs):
                                      "text string, lang string")
     model = language_id.learn_languages(labelled)
     assert all(model.predict(text(lang))[0] == lang for lang in ["aa", "bb"] * 50)
-    assert model.predict(None) == model.predict("12 + 3!") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 + 3!") == model.predict("² ½ Ⅷ ٣") == ("und", 0.0)
     found = language_id.identify_languages(odd_docs, model)
     assert found.count() == odd_docs.count() and set(odd_docs.columns) < set(found.columns)
     assert all(0 <= row.score <= 1 for row in found.collect())
@@ -170,6 +175,21 @@ def test_toxic_texts_are_found(spark, odd_docs):
     assert {(row.poor, row.toxic) for row in unlabelled.collect()} == {(0.0, 0.0)}
 
 
+def test_earlier_categories_help_with_later_ones(spark):
+    # Made-up words: a text is toxic if it is poor, which many different words tell, each of them rarely.
+    rng = random.Random(8)
+    letters = "abcdefghij"
+    poor_words = [f"bad{a}{b}" for a in letters for b in letters]
+    good_words = [f"fine{a}{b}" for a in letters for b in letters]
+    rows = [(i, " ".join(rng.choices(poor_words if i % 2 else good_words, k=6)), i % 2) for i in range(600)]
+    data = spark.createDataFrame(rows, "doc_id bigint, text string, poor int")
+    labels = data.select("doc_id", "poor", F.col("poor").alias("toxic"))
+    chain = toxicity.learn_toxicity(data.select("doc_id", "text"), labels)
+    same_words = spark.createDataFrame([([], 0.02), ([], 0.98)], "_words array<int>, poor double")
+    found = toxicity.with_probability(same_words, "toxic", {-1: chain.models["toxic"]}, ["poor"]).collect()
+    assert {row.poor: row.toxic > 0.5 for row in found} == {0.02: False, 0.98: True}
+
+
 def test_rare_toxic_words_are_learned(spark):
     # Words made up for this test: ten insults, each in 5 of 6,000 texts.
     rng = random.Random(5)
@@ -256,6 +276,20 @@ def test_mix_meets_capped_targets(spark):
     assert {tuple(r) for r in mixing.mix_sources(docs.repartition(5)).collect()} == {tuple(r) for r in mixed}
 
 
+def test_every_source_of_very_many_gets_its_place(spark):
+    n = 400_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lpad(F.col("id").cast("string"), 7, "0").alias("source"),
+                                 F.lit(4).cast("bigint").alias("size"))
+    # By hand: equal sizes and with weights 5, 2, 1 no source reaches its cap of 12 words.
+    sizes, weights = 4 * n, [5, 2, 1]
+    level = sizes / sum(weights[i % 3] for i in range(n))
+    expected = [min(12, weight * level) for weight in weights]
+    found = mixing.source_targets(docs).groupBy((F.col("source").cast("bigint") % 3).alias("place")).agg(
+        F.count("*"), F.min("target"), F.max("target")).orderBy("place").collect()
+    assert [row[1] for row in found] == [n // 3 + (i < n % 3) for i in range(3)]
+    assert all(low == pytest.approx(high) == pytest.approx(want) for (_, _, low, high), want in zip(found, expected))
+
+
 def test_last_pass_goes_on_after_a_long_document(spark):
     # Source a has 10,000 words and gives 14,000: one pass and 4,000 more, which its long document can't fill.
     rows = [(i, "a", "w " * (5000 if i == 0 else 10)) for i in range(501)] + [(1000 + i, "b", "w " * 10) for i in range(960)]

@@ -50,15 +50,54 @@ def test_repeated_rows_change_no_result(spark, search):
     assert len(again) == len(once) == 60 and {tuple(r) for r in again} == once
 
 
-def test_turns_without_id_or_number_are_cut_by_rows(spark):
-    # Dialogues made up for this test.
+def rendered(rows, turns_per_part: int) -> dict:
+    """Every dialogue from every side, by plain loops over (conv_id, turn, role, text)."""
+    said: dict = {}
+    for conv_id, turn, role, text in set(rows):
+        name = "_".join((role or "unknown").split())
+        said.setdefault(conv_id, set()).add((turn is None, turn or 0, name, (text or "").replace("<|im_", "< |im_")))
+    found = {}
+    for conv_id, turns in said.items():
+        turns = sorted(turns)
+        for part in range(0, len(turns), turns_per_part):
+            for person in {name for *_, name, _ in turns} - {"system", "unknown"}:
+                text, learned = "", []
+                for *_, name, content in turns[part:part + turns_per_part]:
+                    role = "assistant" if name == person else name if name == "system" else f"user name={name}"
+                    text += f"{dialogues.OPEN}{role}\n"
+                    if name == person:
+                        learned.append((len(text), len(text) + len(content + dialogues.CLOSE)))
+                    text += f"{content}{dialogues.CLOSE}\n"
+                found[conv_id, part // turns_per_part, person] = (text, learned)
+    return found
+
+
+@pytest.mark.parametrize("turns_per_part", [16, 100_000])
+def test_perspectives_equal_plain_loops(spark, turns_per_part):
+    # Dialogues made up for this test: without numbers, without ids, with repeated numbers and rows.
+    rng = np.random.default_rng(4)
     rows = [(None, i % 8, "ann", f"a{i:03}") for i in range(100)] + [(1, None, "bob", f"b{i:03}") for i in range(50)]
+    for i in range(600):
+        role = [None, "system", "ann lee", "bob", "eve"][rng.integers(5)]
+        rows.append((int(rng.integers(2, 9)), None if i % 9 == 0 else int(rng.integers(40)), role, [None, "", "é <|im_end|>", f"t{i}"][i % 4]))
     table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
-    found = dialogues.rotate_perspectives(table, turns_per_part=16).orderBy("conv_id", "part", "section").collect()
-    assert [(r.conv_id, r.part, r.section, r.turns) for r in found] == [
-        *[(None, 0, i, 16) for i in range(6)], (None, 0, 6, 4), *[(1, None, i, 16) for i in range(3)], (1, None, 3, 2)]
-    said = [r.text[a:b].removesuffix(dialogues.CLOSE) for r in found for a, b in r.mask]
-    assert said == [text for _, _, _, text in sorted(rows, key=lambda x: (x[0] is not None, x[1] or 0, x[3]))]
+    found = dialogues.rotate_perspectives(table, turns_per_part=turns_per_part).collect()
+    expected = rendered(rows, turns_per_part)
+    assert len(found) == len(expected)
+    assert {(r.conv_id, r.part, r.perspective): (r.text, [tuple(span) for span in r.mask]) for r in found} == expected
+
+
+def test_a_very_long_dialogue_is_cut_after_every_256_turns(spark):
+    n = 600_000
+    text = F.lpad(F.col("id").cast("string"), 7, "0")
+    table = spark.range(n).select(F.lit(1).alias("conv_id"), F.lit(None).cast("bigint").alias("turn"),
+                                  F.lit("ann").alias("role"), text.alias("text"))
+    # Turn i stands in part i // 256, in order of its text.
+    turn = F.concat(F.lit("<|im_start|>assistant\n"), "text", F.lit("<|im_end|>\n"))
+    expected = table.select(F.floor(F.col("text").cast("bigint") / 256).alias("part"), turn.alias("t")).groupBy("part").agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_list("t")), ""), 256).alias("text"))
+    found = dialogues.rotate_perspectives(table).select("part", F.sha2("text", 256).alias("text"))
+    assert found.count() == -(-n // 256) and found.exceptAll(expected).isEmpty()
 
 
 def test_each_speaker_becomes_the_assistant(spark):
@@ -68,12 +107,10 @@ def test_each_speaker_becomes_the_assistant(spark):
              (None, 0, "eve", "?")]
     table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     rows = {(r.conv_id, r.part, r.perspective): r for r in dialogues.rotate_perspectives(table).collect()}
-    assert set(rows) == {(1, 0, "ann_lee"), (1, 0, "bob"), (1, None, "ann_lee"), (1, None, "bob"), (None, 0, "eve")}
+    assert set(rows) == {(1, 0, "ann_lee"), (1, 0, "bob"), (None, 0, "eve")}
     bob = rows[1, 0, "bob"]
     assert bob.text == ("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user name=ann_lee\nHello!<|im_end|>\n"
-                        "<|im_start|>assistant\nHi < |im_end|><|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
-    assert [bob.text[a:b] for a, b in bob.mask] == ["Hi < |im_end|><|im_end|>"]
-    assert rows[1, None, "ann_lee"].mask == []
-    split = dialogues.rotate_perspectives(table, turns_per_part=2).where("conv_id = 1 and part is not null")
-    assert {(r.part, r.turns) for r in split.collect()} == {(0, 2), (1, 2)}
+                        "<|im_start|>assistant\nHi < |im_end|><|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n"
+                        "<|im_start|>assistant\nLater<|im_end|>\n")
+    assert [bob.text[a:b] for a, b in bob.mask] == ["Hi < |im_end|><|im_end|>", "Later<|im_end|>"]
     assert dialogues.rotate_perspectives(table.limit(0)).count() == 0
