@@ -30,12 +30,12 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles of so many words, as rising 64-bit hashes.
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, text by text, and where each text's words begin
+    (and the last one's end).
 
     Words are runs of characters other than ASCII white space, with A to Z in
-    lower case. A text with fewer words has one shingle of all its words; a
-    text without words, or null, has none.
+    lower case; a null text has none.
     """
     encoded = [(text or "").encode() for text in texts]
     data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
@@ -45,10 +45,17 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTERS[data] * powers(_MULTIPLIER, len(data)), out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
-
-    # Words of each text: from first[i] to first[i + 1].
     begins = np.cumsum([1, *[len(text) + 1 for text in encoded]])
-    first = np.searchsorted(starts, begins)
+    return hashes, np.searchsorted(starts, begins)
+
+
+def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
+    """Each text's distinct shingles of so many words, as rising 64-bit hashes.
+
+    A text with fewer words has one shingle of all its words; a text without
+    words, or null, has none.
+    """
+    hashes, first = word_hashes(texts)
     weights = powers(0xD6E8FEB86659FD93, words + 1)[1:]
     runs = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for i, weight in enumerate(weights):
