@@ -169,12 +169,12 @@ def test_stream_ingest_resumes_after_restart_without_duplicates(spark, odd_dir):
 def test_replayed_micro_batch_replaces_its_output(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="replay-")
     items = read_table(spark, odd_dir, "rate_items")
-    keys, out = f"{work}/keys", f"{work}/rates"
-    st.ingest_batch(items, 0, keys, out)
+    out = f"{work}/rates"
+    st.ingest_batch(items, 0, work)
     once = rows_of(spark.read.parquet(out))
-    st.ingest_batch(items, 0, keys, out)
+    st.ingest_batch(items, 0, work)
     assert rows_of(spark.read.parquet(out)) == once
-    st.ingest_batch(items, 1, keys, out)
+    st.ingest_batch(items, 1, work)
     assert spark.read.parquet(out).where("batch = 1").count() == 0
 
 
