@@ -29,10 +29,10 @@ CATEGORIES = ("poor", "toxic")
 FOLDS = 3
 #: A text counts as toxic if it is more likely so than not.
 TOXIC_FROM = 0.5
-#: Texts that a learning step looks at, and how often it looks at each text.
-STEP_TEXTS, PASSES = 256, 12
+#: Texts that a learning step looks at, how often all are looked at, and the least number of steps.
+STEP_TEXTS, PASSES, LEAST_STEPS = 256, 12, 600
 #: Step size and the evidence that a word needs before it counts.
-RATE, THRESHOLD = 0.3, 1.0
+RATE, THRESHOLD = 1.0, 0.5
 
 
 def word_hashes(text: Column, features: int) -> Column:
@@ -65,7 +65,7 @@ def fitted_weights(words: np.ndarray, offsets: np.ndarray, earlier: np.ndarray,
     size = features + earlier.shape[1] + 1
     weights, leader, seen = np.zeros(size), np.zeros(size), np.zeros(size)
     order = np.random.default_rng(0)
-    for _ in range(PASSES):
+    for _ in range(max(PASSES, -(-LEAST_STEPS * STEP_TEXTS // len(label)))):
         rows = order.permutation(len(label))
         for at in range(0, len(rows), STEP_TEXTS):
             some = rows[at:at + STEP_TEXTS]
