@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import random
 import re
 import tempfile
@@ -21,10 +22,16 @@ ODD_TEXTS = [None, "", "   ", "one", "Two  blanks", "tab\t x  y", "line\n end <
              "long " * 9000]
 
 
-def plain_ids(name: str, text: str | None) -> list[int]:
+@functools.cache
+def plain_tokenizer(name: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+@functools.cache
+def plain_ids(name: str, text: str | None) -> list[int]:
+    return plain_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
