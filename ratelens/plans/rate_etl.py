@@ -32,8 +32,8 @@ from ratelens.plans import rates
 from ratelens.plans.rates import (clean_billing_codes_df, clean_provider_directory_df, enrich_providers_df,
                                   flatten_rates_df, key_providers_df, listed_rates_df, network_rates_df,
                                   provider_refs_df, provider_table_with_geom_df, unmatched_providers_df)
-from ratelens.session import new_work_dir, work_root
-from ratelens.sources.documents import document_tables, read_rate_documents
+from ratelens.session import work_root
+from ratelens.sources.large_documents import read_large_documents
 from ratelens.sources.sinks import publish_tables, stage, write_parquet
 from ratelens.sources.tables import read_csv_text, read_table
 
@@ -92,22 +92,26 @@ def rate_pipeline(spark: SparkSession, rate_dir: str, directory_path: str, codes
     documents, the provider directory (Parquet) and the billing-code list (CSV
     with a header, read as text). With ``quarantine_dir`` unreadable documents
     and failing items are written there instead of failing the run."""
-    docs = read_rate_documents(spark, rate_dir, quarantine=quarantine_dir is not None)
+    files, items, damaged = read_large_documents(spark, rate_dir, quarantine=quarantine_dir is not None)
     if quarantine_dir:
-        write_parquet(docs.where(F.col("_corrupt_record").isNotNull()), f"{quarantine_dir}/documents")
-    files, items = document_tables(docs)
+        write_parquet(damaged, f"{quarantine_dir}/documents")
     return run_rate_etl(spark, items, files, spark.read.parquet(directory_path),
                         read_csv_text(spark, codes_path), out_dir,
                         quarantine_dir=f"{quarantine_dir}/items" if quarantine_dir else None, tables=tables)
 
 
+def dataset_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the datasets written from ``data_dir``: ``rate_etl`` in the
+    session's work folder, then a name made from the input's. A rerun replaces
+    them there."""
+    return f"{work_root(spark)}/rate_etl/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+
+
 def rate_etl_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job over a data folder. Datasets go to a folder of the
-    session's work folder named after the input (so a rerun replaces them);
+    """Run the job over a data folder. Datasets go to its ``dataset_dir``;
     failing items are quarantined beside them; tables are published in the
     session catalog."""
-    run = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    out_dir = f"{work_root(spark)}/rate_etl/{run}"
+    out_dir = dataset_dir(spark, data_dir)
     return run_rate_etl(
         spark, read_table(spark, data_dir, "rate_items"), read_table(spark, data_dir, "rate_files"),
         read_table(spark, data_dir, "provider_directory"), read_table(spark, data_dir, "billing_code_list"),
@@ -127,27 +131,30 @@ def publish_provider_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_listed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the listed rates as the dataset ``nr``, which leaves out
-    ``taxonomy_list``, and return them with it."""
-    rows = stage(rates.listed_rates(spark, data_dir), new_work_dir(spark, "listed_rates"))
-    write_parquet(rows.drop("taxonomy_list"), new_work_dir(spark, "nr"))
+    """Write the listed rates as the dataset ``nr`` of ``dataset_dir``, which
+    leaves out ``taxonomy_list``, and return them with it."""
+    rows = rates.listed_rates(spark, data_dir)
+    write_parquet(rows.drop("taxonomy_list"), f"{dataset_dir(spark, data_dir)}/nr")
     return rows
 
 
 def write_enriched_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write provider references with directory details as the dataset ``pr``."""
-    return stage(rates.enrich_providers(spark, data_dir), new_work_dir(spark, "pr"))
+    """Write provider references with directory details as the dataset ``pr``
+    of ``dataset_dir``."""
+    return stage(rates.enrich_providers(spark, data_dir), f"{dataset_dir(spark, data_dir)}/pr")
 
 
 def write_unmatched_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write references whose NPI the directory lacks as the dataset ``left_npi``."""
-    return stage(rates.unmatched_providers(spark, data_dir), new_work_dir(spark, "left_npi"))
+    """Write references whose NPI the directory lacks as the dataset
+    ``left_npi`` of ``dataset_dir``."""
+    return stage(rates.unmatched_providers(spark, data_dir), f"{dataset_dir(spark, data_dir)}/left_npi")
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set failing items aside with their reasons, write the others for the
-    load, and return the rules that each failing item breaks."""
+    """Set failing items aside with their reasons (``quarantined_items`` of
+    ``dataset_dir``), write the others for the load (``valid_items``), and
+    return the rules that each failing item breaks."""
     items, files = read_table(spark, data_dir, "rate_items"), read_table(spark, data_dir, "rate_files")
-    passed = quarantine_items(items, files, new_work_dir(spark, "quarantined_items"))
-    write_parquet(passed, new_work_dir(spark, "valid_items"))
+    passed = quarantine_items(items, files, f"{dataset_dir(spark, data_dir)}/quarantined_items")
+    write_parquet(passed, f"{dataset_dir(spark, data_dir)}/valid_items")
     return rate_document_validation_df(items, files)

@@ -7,12 +7,15 @@ import gzip
 import json
 import os
 import tempfile
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratelens.plans import rates
 from ratelens.sources.documents import document_tables, read_json_lines, read_rate_documents
+from ratelens.sources.large_documents import document_elements, read_large_documents
+from tests.oracle import rows_of
 
 
 def _doc(plan: str, items: list[dict]) -> dict:
@@ -123,3 +126,48 @@ def test_pipeline_from_delivered_files(spark, folder, tmp_path):
     # providers: NPIs 1 and 3 match (1 twice, 3 once); NPI 2 is unmatched twice
     assert counts["pr"] == 3 and counts["left_npi"] == 2
     assert spark.read.parquet(str(tmp_path / "quarantine" / "documents")).count() == 1
+
+
+def test_large_documents_read_the_same(spark, folder):
+    odd = _doc("0006", [_item("9}{][,\\\"", [5], [1.5e3]), _item("ü", [6] * 3000, [2.0] * 3000)])
+    with gzip.open(os.path.join(folder, "odd.json.gz"), "wt") as f:  # plan fields after the items
+        json.dump(dict(reversed(odd.items())), f)
+    with gzip.open(os.path.join(folder, "none.json.gz"), "wt") as f:
+        f.write('{"plan_id": "7", "in_network": []}\n')
+    files, items, damaged = read_large_documents(spark, folder)
+    want_files, want_items = document_tables(read_rate_documents(spark, folder))
+    assert files.columns == want_files.columns and rows_of(files) == rows_of(want_files)
+    assert items.columns == want_items.columns and rows_of(items) == rows_of(want_items)
+    assert damaged.count() == 0 and files.count() == 4
+
+
+def test_damaged_large_documents(spark, folder):
+    _add_truncated(folder)
+    gzip.open(os.path.join(folder, "empty.json.gz"), "wt").close()
+    with gzip.open(os.path.join(folder, "late.json.gz"), "wt") as f:  # made-up fault after a good item
+        f.write('{"in_network": [' + json.dumps(_item("1", [1], [1.0])) + ', {"name": oops}], "plan_id": "8"}')
+    with pytest.raises(Exception):
+        read_large_documents(spark, folder)
+    files, items, damaged = read_large_documents(spark, folder, quarantine=True)
+    assert {r.file_name for r in damaged.collect()} == {"truncated.json.gz", "empty.json.gz", "late.json.gz"}
+    assert files.count() == 2 and items.count() == 3
+
+
+def test_memory_does_not_grow_with_the_document():
+    item = json.dumps(_item("1", list(range(500)), [1.0] * 20))
+
+    def peak(elements: int) -> int:
+        def pieces():
+            yield '{"in_network": ['
+            for number in range(elements):
+                text = ("," if number else "") + item
+                yield from (text[at:at + 700] for at in range(0, len(text), 700))
+            yield '], "plan_id": "1"}'
+
+        tracemalloc.start()
+        assert sum(1 for _ in document_elements(pieces())) == elements + 1
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(1000) < 1.2 * peak(100)
