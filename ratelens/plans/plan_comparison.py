@@ -47,10 +47,10 @@ def plan_network_overlap_df(items: DataFrame, files: DataFrame) -> DataFrame:
         (F.col("shared") / (F.col("providers_a") + F.col("providers_b") - F.col("shared"))).alias("similarity"))
 
 
-def price_comparison_df(items: DataFrame, files: DataFrame, directory: DataFrame, raw_codes: DataFrame) -> DataFrame:
+def compared_prices_df(items: DataFrame, files: DataFrame, directory: DataFrame, raw_codes: DataFrame) -> DataFrame:
     """Each plan's current least and greatest price per billing code, class and
     provider whose specialty may bill the code, in each state where the provider
-    is listed, beside the median of the least prices there.
+    is listed. The rows are staged.
 
     Prices are reduced to one row per plan, code, class and provider before
     they meet the directory.
@@ -65,11 +65,17 @@ def price_comparison_df(items: DataFrame, files: DataFrame, directory: DataFrame
     listed = (directory.where(F.col("prv_state").isNotNull())
               .select("npi", "tin", "prv_state", F.explode(taxonomies).alias("_taxonomy"))
               .groupBy("npi", "tin", "prv_state").agg(F.collect_set("_taxonomy").alias("_held")))
-    compared = stage(
+    return stage(
         prices.join(allowed_taxonomies_df(billing_code_taxonomy_pairs_df(raw_codes)), "billing_code")
         .join(listed, ["npi", "tin"]).where(F.arrays_overlap("allowed_taxonomy", "_held"))
         .select("plan_id", "billing_code", "billing_class", "npi", "tin", "prv_state", "low_rate", "high_rate"),
         new_work_dir(items.sparkSession, "price_comparison"))
+
+
+def price_comparison_df(items: DataFrame, files: DataFrame, directory: DataFrame, raw_codes: DataFrame) -> DataFrame:
+    """The compared prices, each beside the median of the least prices for its
+    billing code, class and state."""
+    compared = compared_prices_df(items, files, directory, raw_codes)
     peers = ["billing_code", "billing_class", "prv_state"]
     return join_null_safe(compared, exact_median(compared, peers, "low_rate", "state_median"), peers)
 
