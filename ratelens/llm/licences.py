@@ -155,9 +155,14 @@ _GAP = r"(?: | ?\n[ +]*)"
 _BREAK = rf"[ \n+{_END}]+"
 #: What comes before a licence's name in a notice.
 _OPENING = (rf"(?:(?:(?:[a-z0-9+]+{_GAP}){{1,6}}(?:is|are){_GAP})?(?:made{_GAP})?"
-            rf"(?:licensed|released|distributed|published|available){_GAP}under{_GAP}(?:(?:the|an?){_GAP})?"
-            rf"(?:terms{_GAP}(?:and{_GAP}conditions{_GAP})?of{_GAP}(?:the{_GAP})?)?"
-            rf"|spdx{_GAP}license{_GAP}identifier{_BREAK})")
+            rf"(?:(?:licensed|released|distributed|published|available){_GAP}under|governed{_GAP}by){_GAP}"
+            rf"(?:(?:either|both){_GAP}(?:of{_GAP})?)?(?:(?:the|an?){_GAP})?"
+            rf"(?:terms{_GAP}(?:and{_GAP}conditions{_GAP})?of{_GAP}(?:(?:either|both|the){_GAP}){{0,2}})?"
+            rf"|(?:spdx{_GAP})?license(?:{_GAP}identifier)?{_BREAK})")
+#: Joins the names of several licences in one notice.
+_JOINT = rf"{_GAP}(?:or|and){_GAP}(?:the{_GAP})?"
+#: Ends of sentences, and commas after a licence that is neither followed by its version nor by a choice.
+_END_MARKS = r"[.!?:;]+(?=\s|$)|(?<=license|mit),(?=\s+(?!v|or\b|and\b))"
 
 
 def _words(sentence: str) -> list[str]:
@@ -186,31 +191,36 @@ def sentence_ids(text: Column, sentences: dict[str, str] | None = None) -> Colum
     """Identifiers of the known sentences in a text, in order (none for null).
 
     A known sentence is found where it starts at the start of a line or after
-    the end of another sentence, and ends likewise (or before "see" or
-    "which"). It may run over several lines. Sentences end at a full stop,
+    the end of another sentence, and ends likewise (or before "see", "which",
+    "that" or "at"). It may run over several lines. Sentences end at a full stop,
     colon, semicolon, question or exclamation mark before white space, or at an
     empty line. Comment marks count as white space, so a line of them alone is
-    empty. Without ``sentences``, notices that name a licence are found too.
+    empty. Without ``sentences``, notices that name a licence are found too,
+    with every licence that they name ("under the MIT License or Apache 2.0").
     """
     known = SENTENCES if sentences is None else sentences
     names = {_plain(name): f"{licence.lower()}-name" for licence, forms in NAMES.items() for name in forms}
     names = names if sentences is None else {}
     longest = sorted(map(_pattern, known.values()), key=len, reverse=True)
+    start, end = rf"(?:^|[\n{_END}])[ +]*(?:[a-z0-9] )?", rf" ?(?:[\n{_END}]|\z|(?:see|which|that|at) )"
     if names:
-        longest.append(f"{_OPENING}(?:{'|'.join(map(_pattern, sorted(names, key=len, reverse=True)))})")
-    pattern = (rf"(?:^|[\n{_END}])[ +]*(?:[a-z0-9] )?({'|'.join(longest)})"
-               rf"(?= ?(?:[\n{_END}]|\z|(?:see|which) ))")
+        named = f"(?:{'|'.join(map(_pattern, sorted(names, key=len, reverse=True)))})"
+        # A further name follows the last match (\G) directly, behind "or" or "and".
+        longest += [f"{_OPENING}{named}", rf"(?<=[ \n](?:or|and|the)[ \n]){named}"]
+        start, end = rf"(?:{start}|(?<=[a-z0-9+])\G{_JOINT})", f"(?:{end}|{_JOINT}{named}(?:{end}|{_JOINT}))"
+    pattern = f"{start}({'|'.join(longest)})(?={end})"
     # One literal: thousands of small ones take seconds to plan.
     table = F.str_to_map(F.lit("\n".join([f"{_plain(sentence)}\t{name}" for name, sentence in known.items()]
                                          + [f"under {name}\t{identifier}" for name, identifier in names.items()])),
                          F.lit("\n"), F.lit("\t"))
 
-    marked = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"[.!?:;]+(?=\s|$)", _END)
+    marked = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _END_MARKS, _END)
     plain = F.regexp_replace(marked, rf"[^a-z0-9+\n{_END}]+", " ")
 
     def name(found: Column) -> Column:
         words = F.regexp_replace(found, rf"[ \n{_END}]+(?:\+*[ \n{_END}]+)*(?:\+(?=[a-z0-9]))*", " ")
         return F.coalesce(F.element_at(table, words), F.element_at(table, F.regexp_replace(words, f"^{_OPENING}", "under ")),
+                          F.element_at(table, F.concat(F.lit("under "), words)),
                           *[F.when(words.rlike(f"^{_pattern(sentence)}$"), identifier)
                             for identifier, sentence in known.items() if "*" in sentence])
 

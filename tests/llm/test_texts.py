@@ -224,6 +224,25 @@ def test_licences_by_sentence_order(spark, odd_docs):
     assert licences.find_licences(odd_docs).count() == odd_docs.count()
 
 
+@pytest.mark.parametrize("text, found", [
+    ("Licensed under either of Apache License, Version 2.0 or MIT license, at your option.", ["Apache-2.0", "MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license.", ["Apache-2.0", "MIT"]),
+    ("// SPDX-License-Identifier: Apache-2.0 OR MIT\n", ["Apache-2.0", "MIT"]),
+    ("SPDX-License-Identifier: (MIT OR GPL-2.0-or-later OR ISC)", ["MIT", "ISC", "GPL-2.0-or-later"]),
+    ("This code is licensed under the MIT license, found in the LICENSE file.", ["MIT"]),
+    ("License: MIT\nAuthor: Foo", ["MIT"]),
+    ("## Licence\n\nMIT\n", ["MIT"]),
+    ("Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file.", ["BSD"]),
+    ("or MIT license.", []),
+    ("She lost her license. MIT or Harvard would take her anyway.", []),
+    ("The band was governed by a zlib of rules, or MIT and ISC.", []),
+    ("Licensed under GPL version 2 or any newer one.", []),
+    ("Work and MIT\n", []),
+])
+def test_notices_that_name_licences(spark, text, found):
+    assert sorted(licences.find_licences(spark.createDataFrame([(1, text)], DOCS)).first().licences) == sorted(found)
+
+
 @pytest.mark.parametrize("text, licence", [
     ("This is release v. 2.0. Version: 2.0.", None),
     ("This Source Code Form is subject to the terms of the Mozilla Public License,\nv. 2.0. If a copy", "MPL-2.0"),
