@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ratelens.plans import rates
 
 REFS = "provider_group_id int, npi long, tin_type short, tin long"
@@ -33,3 +35,9 @@ def test_enriched_providers(spark, tmp_path, capsys):
     found = enriched(spark, tmp_path)
     check_plan(found, capsys)
     assert sorted((r.npi, r.prv_city) for r in found.collect()) == [(10, "Bonn"), (10, "Bonn"), (10, "Ulm"), (10, "Ulm")]
+
+
+def test_provider_table(spark, tmp_path, capsys):
+    found = rates.provider_table_with_geom_df(enriched(spark, tmp_path).withColumns({"lon": F.lit(-87.5), "lat": F.lit(41.25)}))
+    check_plan(found, capsys)
+    assert [r.geom for r in found.collect()] == ["SRID=4326;POINT(-87.500000 41.250000)"] * 4
