@@ -8,6 +8,9 @@ lie elsewhere; if not, the point goes on to a grid four times as wide.
 Points that go on have no other within the last grid's edge, so only a few of
 them fit into a cube of the next grid: the number of comparisons stays in
 proportion to the number of points, however dense some places are.
+
+All joins sort and merge: staged points take many times more room in memory than
+in their files, by whose size Spark would choose to broadcast them.
 """
 
 from __future__ import annotations
@@ -46,7 +49,7 @@ def nearest_other_owner(points: DataFrame, group: str, owner: str) -> DataFrame:
     shown = stage(shown.select(group, *_unit_vector(F.col("lat"), F.col("lon")), "lat", "lon", "first", "second"), f"{work}/places")
 
     shared = F.col("first") != F.col("second")
-    met = distinct.join(shown.where(shared), place).select(
+    met = distinct.join(shown.where(shared).hint("merge"), place).select(
         group, owner, F.when(F.col("first") != F.col(owner), F.col("first")).otherwise(F.col("second")).alias("nearest"),
         F.lit(0.0).alias("distance_km"))
     found = [met]
@@ -61,19 +64,19 @@ def nearest_other_owner(points: DataFrame, group: str, owner: str) -> DataFrame:
         chord = F.sqrt(sum(((F.col(axis) - F.col(f"to_{axis}")) ** 2 for axis in "xyz"), F.lit(0.0)))
         other = F.when(F.col("first") != F.col(owner), F.col("first")).when(F.col("second") != F.col(owner), F.col("second"))
         distance = F.round(2 * EARTH_RADIUS_KM * F.asin(F.least(chord / 2, F.lit(1.0))), 9)
-        best = (around.join(there, [group, "cx", "cy", "cz"]).select(
+        best = (around.join(there.hint("merge"), [group, "cx", "cy", "cz"]).select(
                     group, owner, "x", "y", "z", F.struct(distance.alias("distance_km"), other.alias("nearest")).alias("hit"))
                 .where(F.col("hit.nearest").isNotNull()).groupBy(group, owner, "x", "y", "z").agg(F.min("hit").alias("hit")))
         # A little less than the edge, for rounding; the last grid has nothing beyond.
         near = best if edge == EDGES[-1] else best.where(F.col("hit.distance_km") < 0.999999 * edge * EARTH_RADIUS_KM)
         near = stage(near, f"{work}/found_{i}")
         found.append(near.select(group, owner, "hit.nearest", "hit.distance_km"))
-        asking = stage(asking.join(near, [group, owner, "x", "y", "z"], "left_anti"), f"{work}/asking_{i}")
+        asking = stage(asking.join(near.hint("merge"), [group, owner, "x", "y", "z"], "left_anti"), f"{work}/asking_{i}")
         if asking.isEmpty():
             break
     hits = found[0]
     for more in found[1:]:
         hits = hits.unionByName(more)
     best = hits.groupBy(group, owner).agg(F.min(F.struct("distance_km", "nearest")).alias("hit"))
-    return distinct.select(group, owner).distinct().join(best, [group, owner], "left").select(
+    return distinct.select(group, owner).distinct().join(best.hint("merge"), [group, owner], "left").select(
         group, owner, "hit.nearest", "hit.distance_km")

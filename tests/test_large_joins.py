@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ratelens.operators.nearest import nearest_other_owner
 from ratelens.plans import rates
 
 REFS = "provider_group_id int, npi long, tin_type short, tin long"
@@ -41,3 +42,10 @@ def test_provider_table(spark, tmp_path, capsys):
     found = rates.provider_table_with_geom_df(enriched(spark, tmp_path).withColumns({"lon": F.lit(-87.5), "lat": F.lit(41.25)}))
     check_plan(found, capsys)
     assert [r.geom for r in found.collect()] == ["SRID=4326;POINT(-87.500000 41.250000)"] * 4
+
+
+def test_nearest_alternative(spark, tmp_path, capsys):
+    points = stored(spark, tmp_path, [("a", 1, 10.0, 10.0), ("a", 2, 10.0, 10.0), ("a", 3, 11.0, 10.0)], "code string, npi long, lat double, lon double")
+    found = nearest_other_owner(points, "code", "npi")
+    check_plan(found, capsys)
+    assert sorted((r.npi, r.nearest) for r in found.collect()) == [(1, 2), (2, 1), (3, 1)]
