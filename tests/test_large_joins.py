@@ -49,3 +49,12 @@ def test_nearest_alternative(spark, tmp_path, capsys):
     found = nearest_other_owner(points, "code", "npi")
     check_plan(found, capsys)
     assert sorted((r.npi, r.nearest) for r in found.collect()) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_specialty_matched_rates(spark, tmp_path, capsys):
+    rates_listed = spark.range(2).selectExpr("1 AS provider_group_id", "array(if(id = 0, 'a', 'c')) AS taxonomy_list",
+                                             *[f"'x' AS {c}" for c in rates.NETWORK_COLUMNS if c != "provider_group_id"])
+    rates_listed.write.parquet(f"{tmp_path}/listed")
+    found = rates.specialty_matched_rates_df(spark.read.parquet(f"{tmp_path}/listed"), enriched(spark, tmp_path))
+    check_plan(found, capsys)
+    assert [(r.npi, r.prv_city, r.taxonomy_list) for r in found.collect()] == [(10, "Ulm", ["a"])] * 2
