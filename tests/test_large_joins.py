@@ -58,3 +58,10 @@ def test_specialty_matched_rates(spark, tmp_path, capsys):
     found = rates.specialty_matched_rates_df(spark.read.parquet(f"{tmp_path}/listed"), enriched(spark, tmp_path))
     check_plan(found, capsys)
     assert [(r.npi, r.prv_city, r.taxonomy_list) for r in found.collect()] == [(10, "Ulm", ["a"])] * 2
+
+
+def test_tin_mismatches(spark, tmp_path, capsys):
+    refs = stored(spark, tmp_path, [(1, 10, 1, 5), (2, 20, 1, 6), (2, 20, 1, None), (3, 30, 1, 1)], REFS)
+    found = rates.tin_mismatch_providers_df(refs, stored(spark, tmp_path, [(10, 5), (20, 8), (20, 7)], "npi long, tin long"))
+    check_plan(found, capsys)
+    assert [(r.npi, r.directory_tins) for r in found.collect()] == [(20, [7, 8])] * 2
