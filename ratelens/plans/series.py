@@ -17,6 +17,7 @@ from ratelens.functions.lists import list_by_keys, sorted_list, with_default
 from ratelens.functions.scores import (as_date, band, consistency_score, impact_score,
                                        longevity_score, round_ratio, tenths)
 from ratelens.operators.audits import audit_table, union_all
+from ratelens.operators.group_lists import sorted_with_texts
 from ratelens.operators.ranking import rank_by_value, top_k_per_group
 from ratelens.sources.sinks import write_csv_report
 from ratelens.sources.tables import read_table
@@ -112,8 +113,8 @@ def episode_consistency_df(series: DataFrame, episode: DataFrame,
     e = _episodes_of_series(series, episode)
     cut = as_date(recent_after)
     recent = F.col("air_date") >= cut if inclusive else F.col("air_date") > cut
-    per_series = e.groupBy("series_id").agg(
-        *_rating_stats(), F.max("rating").alias("max_series_rating"),
+    per_series = e.groupBy("series_id").agg(*_rating_stats(), F.max("rating").alias("max_series_rating"))
+    titles = e.groupBy("series_id").agg(
         with_default(sorted_list("episode_title", when=recent), default).alias("recent_episodes"))
     scored = e.join(per_series, "series_id").withColumn(
         "consistency_score", consistency_score("rating", F.col("_sum10"), F.col("_n")))
@@ -122,9 +123,11 @@ def episode_consistency_df(series: DataFrame, episode: DataFrame,
                                     inclusive_upper=True))
     ranked = rank_by_value(scored, ["series_id", "season_number"], "rating", "season_rank",
                            descending=True, nulls_first=True, small_domain=True)
-    return (ranked.select("series_name", "episode_title", "consistency_score", "consistency_category",
-                          "season_rank", "recent_episodes", "max_series_rating")
-            .orderBy("series_name", "consistency_score"))
+    rows = ranked.select("series_id", "series_name", "episode_title", "consistency_score", "consistency_category",
+                         "season_rank", "max_series_rating")
+    return sorted_with_texts(rows, ["series_name", "consistency_score"], titles, "series_id", "recent_episodes").select(
+        "series_name", "episode_title", "consistency_score", "consistency_category", "season_rank",
+        "recent_episodes", "max_series_rating")
 
 
 def episode_scores_df(episode: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> DataFrame:
