@@ -24,7 +24,7 @@ def shuffled_width(df, capsys, column: str) -> int:
     return sum(column in part for part in plan.split("\n\n") if "Exchange" in part.split("\n")[0] and "rangepartitioning" in part)
 
 
-@pytest.mark.parametrize("inclusive", [False])
+@pytest.mark.parametrize("inclusive", [False, True])
 def test_consistency_sorts_without_titles(spark, capsys, inclusive):
     shows = spark.createDataFrame([(1, "Same", "Drama"), (2, "Same", "Drama")], "series_id int, series_name string, genre string")
     episodes = spark.range(40).selectExpr(
