@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+
 from ratelens.operators.group_lists import sorted_with_texts
-from ratelens.plans import series
+from ratelens.plans import music, series
 
 
 @pytest.mark.parametrize("run", [1, 7, 1000])
@@ -37,3 +39,16 @@ def test_consistency_sorts_without_titles(spark, capsys, inclusive):
     for r in rows:
         odd = int(r.episode_title[1:]) % 2
         assert r.recent_episodes == (("e1, e3" if odd else "e0, e2") if inclusive else "None")
+
+
+@pytest.mark.parametrize("report,text", [
+    (music.artist_consistency_df, "high_play_tracks")])
+def test_music_reports_sort_without_lists(spark, capsys, report, text):
+    tracks = spark.range(30).select(
+        F.col("id").cast("int").alias("track_id"), F.concat(F.lit("t"), "id").alias("track_name"), F.lit("A").alias("artist"),
+        F.lit("Pop").alias("genre"), F.lit("2010-01-01").cast("date").alias("release_date"), F.lit(200).alias("duration_seconds"),
+        (F.col("id") * 1_000_000).cast("int").alias("play_count"), F.lit(4.5).cast("decimal(2,1)").alias("rating"))
+    found = report(tracks)
+    assert shuffled_width(found, capsys, text) == 0
+    names = sorted(f"t{i}" for i in range(1 if text == "high_play_tracks" else 0, 30))
+    assert [r[text] for r in found.collect()] == [", ".join(names)] * 30
