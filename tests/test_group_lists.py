@@ -45,7 +45,8 @@ def test_consistency_sorts_without_titles(spark, capsys, inclusive):
     (music.artist_consistency_df, "high_play_tracks"),
     (music.genre_popularity_df, "high_rated_tracks"),
     (lambda t: music.genre_popularity_df(t, exact_division=True), "high_rated_tracks"),
-    (music.recent_track_performance_df, "short_tracks")])
+    (music.recent_track_performance_df, "short_tracks"),
+    (lambda t: music.recent_track_performance_df(t, exact_division=True), "short_tracks")])
 def test_music_reports_sort_without_lists(spark, capsys, report, text):
     tracks = spark.range(30).select(
         F.col("id").cast("int").alias("track_id"), F.concat(F.lit("t"), "id").alias("track_name"), F.lit("A").alias("artist"),
