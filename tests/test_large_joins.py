@@ -65,3 +65,20 @@ def test_tin_mismatches(spark, tmp_path, capsys):
     found = rates.tin_mismatch_providers_df(refs, stored(spark, tmp_path, [(10, 5), (20, 8), (20, 7)], "npi long, tin long"))
     check_plan(found, capsys)
     assert [(r.npi, r.directory_tins) for r in found.collect()] == [(20, [7, 8])] * 2
+
+
+def test_distinct_match_shuffles_no_specialty_lists(spark, tmp_path, capsys):
+    flat = stored(spark, tmp_path, [("d", "00001", 10, "5", "x", 1.0, "n"), ("d", "00002", 10, "5", "x", 2.0, "n"), ("d", "00003", 10, "5", "x", 3.0, "n")],
+                  "doc_id string, billing_code string, npi long, tin string, billing_class string, negotiated_rate double, negotiated_type string")
+    pairs = stored(spark, tmp_path, [("00001", "a"), ("00001", "b"), ("00002", "c")], "billing_code string, taxonomy_code string")
+    directory = stored(spark, tmp_path, [(10, 5, ["a", "b"]), (10, 5, ["a", "b"])], "npi long, tin long, prv_taxonomy array<string>")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        found = rates.specialty_matched_rates_distinct_df(flat, pairs, directory)
+        found.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_provider = [part for part in capsys.readouterr().out.split("\n\n") if "hashpartitioning(npi" in part]
+    assert by_provider and not any("allowed_taxonomy" in part for part in by_provider)
+    assert [(r.billing_code, r.negotiated_rate) for r in found.collect()] == [("00001", 1.0)]
