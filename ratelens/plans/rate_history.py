@@ -13,6 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratelens.functions.text import is_blank
+from ratelens.plans.rate_analytics import has_flat_rows
 from ratelens.plans.rate_versions import IDENTITY, dated_documents_df, dated_rate_rows_df, identity_hash
 from ratelens.plans.rate_versions import DATED_ROWS_SQL
 from ratelens.session import new_work_dir, work_root
@@ -20,23 +22,25 @@ from ratelens.sources.sinks import stage, write_parquet
 from ratelens.sources.tables import read_table
 
 
-def rate_history_df(rows: DataFrame, files: DataFrame) -> DataFrame:
+def rate_history_df(rows: DataFrame, files: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """One row per identity and longest run of days with one price:
     ``valid_from``, ``valid_to`` (the first day after it; null if it still
     holds) and ``negotiated_rate``, from dated rate rows.
 
-    Prices are reduced to one per identity and document before the one shuffle
-    that puts an identity's documents side by side.
+    Rows that ``dated_rate_rows_df`` has dealt out are not shuffled again.
+    ``priced`` has the doc_id of every document in ``rows``, where there is a
+    cheaper way to find them than to form the rows once more.
     """
     rate = F.when(~F.isnan("negotiated_rate"), F.col("negotiated_rate"))
-    prices = stage(rows.groupBy(identity_hash(), *IDENTITY, "doc_id").agg(F.min(rate).alias("rate")),
-                   new_work_dir(rows.sparkSession, "document_prices"))
+    prices = rows.groupBy(identity_hash(), *IDENTITY, "doc_id").agg(F.min(rate).alias("rate"))
     # Of a plan's documents with prices, the largest id of each date is in force until the next date.
     in_order = Window.partitionBy("plan_id").orderBy("last_updated")
-    in_force = (dated_documents_df(files).join(prices.select("doc_id").distinct(), "doc_id")
+    in_force = (dated_documents_df(files).join((rows if priced is None else priced).select("doc_id").distinct(), "doc_id")
                 .groupBy("plan_id", "last_updated").agg(F.max("doc_id").alias("doc_id"))
                 .select("doc_id", F.col("last_updated").alias("_from"), F.lead("last_updated").over(in_order).alias("_to"),
                         F.row_number().over(in_order).alias("_no")))
+    # Staged, so that its true size decides how the prices are joined with it.
+    in_force = stage(in_force, new_work_dir(rows.sparkSession, "documents_in_force"))
     own = Window.partitionBy("_h", *IDENTITY).orderBy("_no")
     goes_on = (F.lag("_no").over(own) == F.col("_no") - 1) & (F.lag("rate").over(own) == F.col("rate"))
     runs = (prices.where(F.col("rate").isNotNull()).join(in_force, "doc_id")
@@ -66,7 +70,9 @@ def rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, ``rate_history`` in the work folder) and return it."""
     files = read_table(spark, data_dir, "rate_files")
     path = f"{work_root(spark)}/rate_history/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
-    write_parquet(rate_history_df(dated_rate_rows_df(read_table(spark, data_dir, "rate_items"), files), files), path)
+    items = read_table(spark, data_dir, "rate_items")
+    priced = items.where(~is_blank("billing_code") & has_flat_rows())
+    write_parquet(rate_history_df(dated_rate_rows_df(items, files), files, priced), path)
     return spark.read.parquet(path)
 
 
