@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.llm.tokens import TextEncoder, read_vocabulary, tokenizer_path
+from ratelens.llm.tokens import read_vocabulary, text_encoder, tokenizer_path
 from ratelens.sources.tables import read_table
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -121,15 +121,15 @@ def pack_texts(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder = TextEncoder(vocabulary.value)
+        encoder = text_encoder(vocabulary.value)
         first = TaskContext.get().partitionId() << 33
 
         def encoded():
             for batch in batches:
                 for row in range(0, batch.num_rows, 500):
                     part = batch.slice(row, 500)
-                    for document, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                        yield document, encoder.encode(text) + end
+                    for document, ids in zip(part.column(0).to_pylist(), encoder.encode_all(part.column(1).to_pylist())):
+                        yield document, ids + end
 
         def table(rows):
             names = [field.split()[0] for field in schema.split(", ")]

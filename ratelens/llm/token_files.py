@@ -27,7 +27,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelens.llm.tokens import TextEncoder, read_vocabulary, tokenizer_path
+from ratelens.llm.tokens import read_vocabulary, text_encoder, tokenizer_path
 from ratelens.session import new_work_dir
 from ratelens.sources.tables import read_table
 
@@ -116,7 +116,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder, part, block = TextEncoder(vocabulary.value), TaskContext.get().partitionId(), 0
+        encoder, part, block = text_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
         ids, ends, names, size = [], [], [], 0
 
         def row():
@@ -132,8 +132,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 piece = batch.slice(at, 500)
-                for name, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist()):
-                    encoded = encoder.encode(text)
+                for name, encoded in zip(piece.column(0).to_pylist(), encoder.encode_all(piece.column(1).to_pylist())):
                     ids.append(np.frombuffer(encoded, "<u4").astype(f"<u{width}").tobytes() + end)
                     size += len(ids[-1]) // width
                     ends.append(size)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratelens.llm import language_id, licences, mixing, packing, similar_documents, token_files, toxicity
+from ratelens.llm import language_id, licences, mixing, packing, similar_documents, token_files, tokens, toxicity
 from ratelens.llm.tokens import TextEncoder, read_vocabulary, tokenizer_path
 
 DOCS = "doc_id bigint, text string"
@@ -50,6 +50,27 @@ def test_encoder_equals_the_tokenizer(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_ids(name, text)
 
 
+@pytest.mark.parametrize("name", [packing.VOCABULARY, token_files.VOCABULARY])
+def test_words_met_before_are_not_encoded_again(name, monkeypatch):
+    encoder, encoded = TextEncoder(read_vocabulary(tokenizer_path(name))), []
+    plain = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda parts: encoded.extend(parts) or plain(parts))
+    texts = ["So one  two don't", None, "So two one\n one", "", "  two \u0301e"]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)]
+        assert found == [plain_ids(name, text) for text in texts]
+    assert encoded.count(" one") == encoded.count(" two") == 1
+
+
+def test_encoder_keeps_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_BYTES", 5_000)
+    encoder = TextEncoder(read_vocabulary(tokenizer_path(packing.VOCABULARY)))
+    for i in range(0, 1000, 10):
+        text = "often " * 2 + " ".join(f"w{j}" for j in range(i, i + 10))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_ids(packing.VOCABULARY, text)
+    assert len(encoder._known) < 50 and "often" in encoder._known
+
+
 def test_packing_loses_no_id_and_pads_little(spark, odd_docs):
     rng = random.Random(2)
     more = spark.createDataFrame([(i, "w " * rng.randint(0, 300)) for i in range(100, 400)], DOCS)
