@@ -36,6 +36,15 @@ def test_rank_by_value_matches_window(spark, skewed, descending, nulls_first, de
     assert got == want
 
 
+def test_median_orders_middle_values_only(spark):
+    rows = [(g, float(v)) for g in ("a", None) for v in range(3000)] + [("two", 1.0), ("two", 9.0), ("one", 5.0)]
+    counts = stats.value_counts(spark.createDataFrame(rows, "g string, v double"), ["g"], "v")
+    found = stats.median_of_counts(counts, ["g"], "v", "m", total="n")
+    assert {(r.g, r.m, r.n) for r in found.collect()} == {("a", 1499.5, 3000), (None, 1499.5, 3000), ("two", 5.0, 2), ("one", 5.0, 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "_least" in plan[plan.index("Window"):]  # values are left out before the rest is ordered
+
+
 def test_exact_median_matches_numpy(spark, skewed):
     got = {r.g: r.m for r in stats.exact_median(skewed, ["g"], "v", "m").collect()}
     values = {}
