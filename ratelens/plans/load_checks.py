@@ -31,7 +31,9 @@ def judged_rates_df(flat: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFram
               .when(rate <= 0, "not_positive")
               .when(rate < median / factor, "too_low")
               .when(rate > median * factor, "too_high"))
-    return join_null_safe(coded, exact_median(peers, PEERS, "negotiated_rate", "peer_median"), PEERS, "left").select(
+    # Staged, so that Spark knows how few medians there are before it would shuffle every price for the join.
+    medians = stage(exact_median(peers, PEERS, "negotiated_rate", "peer_median"), new_work_dir(flat.sparkSession, "medians"))
+    return join_null_safe(coded, medians, PEERS, "left").select(
         *flat.columns, "_code", F.when(F.col("_code").isNotNull(), median).alias("peer_median"),
         reason.alias("reason"))
 

@@ -1,11 +1,11 @@
-"""Tables that grow with the number of providers are never broadcast."""
+"""Tables that grow with the number of providers are never broadcast; small ones spare a shuffle."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from ratelens.operators.nearest import nearest_other_owner
-from ratelens.plans import rates
+from ratelens.plans import load_checks, rates
 
 REFS = "provider_group_id int, npi long, tin_type short, tin long"
 
@@ -82,3 +82,13 @@ def test_distinct_match_shuffles_no_specialty_lists(spark, tmp_path, capsys):
     by_provider = [part for part in capsys.readouterr().out.split("\n\n") if "hashpartitioning(npi" in part]
     assert by_provider and not any("allowed_taxonomy" in part for part in by_provider)
     assert [(r.billing_code, r.negotiated_rate) for r in found.collect()] == [("00001", 1.0)]
+
+
+def test_prices_are_not_shuffled_to_meet_their_medians(spark, tmp_path):
+    rows = [("99213", "pro", "fee", float(rate)) for rate in (1, 10, 11, 12, 500)]
+    spark.createDataFrame(rows, "billing_code string, billing_class string, negotiated_type string, negotiated_rate double") \
+        .write.parquet(f"{tmp_path}/flat")
+    judged = load_checks.judged_rates_df(spark.read.parquet(f"{tmp_path}/flat"))
+    assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert {(r.negotiated_rate, r.peer_median, r.reason) for r in judged.collect()} == {
+        (1.0, 11.0, "too_low"), (10.0, 11.0, None), (11.0, 11.0, None), (12.0, 11.0, None), (500.0, 11.0, "too_high")}
