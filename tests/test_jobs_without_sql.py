@@ -3,6 +3,7 @@ force, exact round trips, error bounds or held-out accuracy."""
 
 from __future__ import annotations
 
+import gzip
 import json
 import math
 import os
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratelens.plans import entities, load_checks, rate_analytics as ra, rate_etl, rate_versions as rv, rates
 from ratelens.plans import specialty_inference as si
+from ratelens.sources.sinks import write_text_lines
 from ratelens.sources.tables import read_table
 from ratelens.streaming import rate_items as st
 from tests.oracle import assert_same, duck_connection, rows_of
@@ -97,6 +99,14 @@ def test_distinct_npis_within_error(spark, sf001):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_text_lines_are_compressed(spark, tmp_path):
+    lines = [f'{{"doc": {i}}}' for i in range(50)]
+    write_text_lines(spark.createDataFrame([(line,) for line in lines], "line string"), "line", f"{tmp_path}/lines")
+    parts = list((tmp_path / "lines").glob("part-*"))
+    assert parts and all(part.name.endswith(".gz") for part in parts)
+    assert sorted(line for part in parts for line in gzip.open(part, "rt").read().splitlines()) == sorted(lines)
+
+
 def test_json_lines_round_trip(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="json-lines-")
     lines = rv.rate_documents_to_json_lines(spark, odd_dir, out_path=f"{out}/docs")
