@@ -25,6 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.operators.copies import one_of_copies, rows_with_keys
 from ratelens.operators.flatten import ITEM_COLUMNS, flatten_items
 from ratelens.plans.rates import READABLE_SUFFIX
 from ratelens.session import new_work_dir
@@ -92,9 +93,13 @@ def load_delivery(spark: SparkSession, path: str, items: DataFrame, files: DataF
 
     # The newest row of each item, from the delivery and from items that waited for a header of this delivery.
     waited = _stored(spark, path, "waiting", items.schema).join(arrived, "doc_id", "left_semi")
-    newest = (items.unionByName(waited).groupBy(*ITEM).agg(F.max_by(F.struct(*items.columns), "received_at").alias("i")).select("i.*"))
+    rows = items.unionByName(waited)
+    copied = stage(rows.groupBy(*ITEM).count().where("count > 1").select(*ITEM), new_work_dir(spark, "copied_items"))
+    newest = one_of_copies(rows, copied, lambda item: F.max_by(item, "received_at"))
+    # Staged, as are other small tables that meet the items: knowing their size, Spark need not shuffle the items.
+    known = stage(headers.unionByName(arrived), new_work_dir(spark, "known_headers"))
     content = F.to_json(F.struct(*[c for c in items.columns if c != "received_at"]), {"ignoreNullFields": "false"})
-    newest = stage(newest.withColumn("fingerprint", F.sha2(content, 256)).join(headers.unionByName(arrived), "doc_id", "left"),
+    newest = stage(newest.withColumn("fingerprint", F.sha2(content, 256)).join(known, "doc_id", "left"),
                    new_work_dir(spark, "delivered_items"))
     write_parquet(newest.where(F.col("readable").isNull()).select(*items.columns), f"{new}/waiting")
     delivered = newest.where("readable")
@@ -110,7 +115,8 @@ def load_delivery(spark: SparkSession, path: str, items: DataFrame, files: DataF
     changed = seen.where("changed").select(*ITEM)
 
     # A changed document keeps the rows of its other items.
-    flat = (flatten_items(delivered.join(changed, ITEM, "left_semi"), keep=[*ITEM_COLUMNS, "item_seq"])
+    same = stage(delivered.select(*ITEM).join(changed, ITEM, "left_anti"), new_work_dir(spark, "unchanged_items"))
+    flat = (flatten_items(rows_with_keys(delivered, same, "left_anti"), keep=[*ITEM_COLUMNS, "item_seq"])
             .withColumn("load", F.lit(number)))
     kept = (_rates_by_item(spark, path, flat.schema).join(changed.select("doc_id").distinct(), "doc_id", "left_semi")
             .join(changed, ITEM, "left_anti").withColumn("load", F.lit(number)))
